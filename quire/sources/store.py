@@ -83,4 +83,5 @@ class BatchStore:
             data = spark.read.schema(schema).option("basePath", self.data_path).parquet(self.data_path)
         except AnalysisException:
             return spark.createDataFrame([], self.schema)
-        return data.join(latest, [self.key, "batch_id"], "left_semi").drop("batch_id")
+        rows = data.join(latest, [self.key, "batch_id"], "left_semi")
+        return rows.select(*[f.name for f in self.schema.fields])
