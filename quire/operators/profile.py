@@ -10,6 +10,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from quire.operators.tables import COLUMN_KEY, SHEET_KEY, Recovery, workbook_mime
 from quire.functions.uri import stem, uri_file_name
@@ -193,7 +194,7 @@ def profile_workbooks(rec: Recovery, background: DataFrame, titles: DataFrame) -
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def python_float_text(values: pd.Series) -> pd.Series:
     """Doubles as Python prints them: shortest round trip, '.0' when whole,
     'nan', 'inf'."""
