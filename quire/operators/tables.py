@@ -396,3 +396,46 @@ def sheet_grid_stats(sheets: DataFrame, cells: DataFrame) -> DataFrame:
 def workbook_mime(uri: Column) -> Column:
     ext = F.lower(F.regexp_extract(uri, r"\.([^./]*)$", 1))
     return F.when(ext == "xlsx", F.lit(XLSX_MIME)).when(ext == "ods", F.lit(ODS_MIME))
+
+
+NO_TABLES_DETAIL = "No numbered data sheets could be parsed into tables."
+
+
+def grade_workbooks(sheets: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Status of every workbook in ``sheets`` from its data sheet outcomes.
+
+    Unreadable: failed / xlsx_ingestion_error with the decoder's error.  No
+    table loaded: needs_intervention / no_data_tables_found.  Some data sheet
+    failed: needs_intervention / some_sheets_failed.  Otherwise ok.
+    ``failed_sheets`` lists failed data sheets in workbook order (null when
+    the workbook is unreadable).
+    """
+    errors = sheets.groupBy("uri").agg(F.max("error").alias("error"))
+    per_wb = outcomes.groupBy("uri").agg(
+        F.count_if("loaded").alias("n_loaded"),
+        F.sort_array(F.collect_list(F.when(F.col("loaded"), F.struct("sheet_idx", "table_name")))).getField("table_name").alias("tables"),
+        F.sort_array(F.collect_list(F.when(~F.col("loaded"), F.struct("sheet_idx", "sheet")))).getField("sheet").alias("failed"),
+        F.sum(F.when(F.col("loaded"), F.col("n_rows")).otherwise(F.lit(0))).alias("n_rows"),
+    )
+    j = errors.join(per_wb, "uri", "left")
+    unreadable = F.col("error").isNotNull()
+    n_loaded = F.coalesce("n_loaded", F.lit(0))
+    failed = F.coalesce("failed", F.array().cast("array<string>"))
+    n_failed = F.size(failed)
+    reason = (
+        F.when(unreadable, F.lit("xlsx_ingestion_error"))
+        .when(n_loaded == 0, F.lit("no_data_tables_found"))
+        .when(n_failed > 0, F.lit("some_sheets_failed"))
+    )
+    return j.select(
+        "uri",
+        F.when(unreadable, F.lit("failed")).when(reason.isNotNull(), F.lit("needs_intervention")).otherwise(F.lit("ok")).alias("status"),
+        reason.alias("reason"),
+        F.when(unreadable, F.col("error"))
+        .when(n_loaded == 0, F.lit(NO_TABLES_DETAIL))
+        .when(n_failed > 0, F.format_string("%d sheet(s) could not be parsed into tables.", n_failed))
+        .alias("detail"),
+        F.when(unreadable, F.lit(None).cast("array<string>")).otherwise(failed).alias("failed_sheets"),
+        F.when(unreadable, F.array().cast("array<string>")).otherwise(F.coalesce("tables", F.array().cast("array<string>"))).alias("tables"),
+        F.when(unreadable, F.lit(0)).otherwise(F.coalesce("n_rows", F.lit(0))).cast("bigint").alias("n_rows"),
+    )
