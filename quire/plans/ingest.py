@@ -25,11 +25,16 @@ from quire.sources.outputs import Outputs
 from quire.sources.tables import read_table
 
 
+def route_inbox(inbox: DataFrame, mime_allow: DataFrame) -> DataFrame:
+    """Inbox files with their bytes, detected type, route and stem."""
+    files = inbox.select("uri", "file_name", "length", "modified_at", "content")
+    routed = T.route_documents(T.detect_mime(files), mime_allow)
+    return routed.withColumn("doc_name", C.doc_name_of(F.col("file_name")))
+
+
 def routed_files(spark: SparkSession, root: str) -> DataFrame:
     """Every inbox file with its bytes, detected type, route and stem."""
-    inbox = read_table(spark, root, "inbox").select("uri", "file_name", "length", "modified_at", "content")
-    routed = T.route_documents(T.detect_mime(inbox), read_table(spark, root, "mime_allow"))
-    return routed.withColumn("doc_name", C.doc_name_of(F.col("file_name")))
+    return route_inbox(read_table(spark, root, "inbox"), read_table(spark, root, "mime_allow"))
 
 
 def _converted(files: DataFrame) -> DataFrame:

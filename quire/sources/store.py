@@ -66,20 +66,25 @@ class BatchStore:
             .parquet(os.path.join(self.commits_path, f"batch_id={batch_id}"))
         )
 
-    def latest(self, spark: SparkSession) -> DataFrame:
-        """``(key, batch_id)`` of each key's latest committed batch."""
+    def latest(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """``(key, batch_id)`` of each key's latest committed batch
+        (only batches below ``before`` when given)."""
+        key_type = self.schema[self.key].dataType.simpleString()
         commits = (
-            spark.read.schema(f"{self.key} string, batch_id bigint")
+            spark.read.schema(f"{self.key} {key_type}, batch_id bigint")
             .option("basePath", self.commits_path)
             .parquet(self.commits_path)
         )
+        if before is not None:
+            commits = commits.filter(F.col("batch_id") < before)
         return commits.groupBy(self.key).agg(F.max("batch_id").alias("batch_id"))
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Rows of every key's latest committed batch (empty before any commit)."""
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """Rows of every key's latest committed batch (empty before any
+        commit); with ``before``, the state as it was before that batch."""
         schema = StructType(self.schema.fields + _schema("batch_id bigint").fields)
         try:
-            latest = self.latest(spark)
+            latest = self.latest(spark, before)
             data = spark.read.schema(schema).option("basePath", self.data_path).parquet(self.data_path)
         except AnalysisException:
             return spark.createDataFrame([], self.schema)
