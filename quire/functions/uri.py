@@ -16,6 +16,14 @@ from pyspark.sql import functions as F
 CANONICAL_URI_PATTERN = r"^file://(?:[A-Za-z0-9/._~-]|%[0-9A-Fa-f]{2})*$"
 
 
+# The same rule as SQL text (DuckDB dialect), for reference queries that
+# state what a job returns: ``{col}`` is the column holding the URI.
+CANONICAL_URI_SQL = (
+    "CASE WHEN regexp_full_match({col}, '^file://(?:[A-Za-z0-9/._~-]|%[0-9A-Fa-f]{{2}})*$') THEN {col} "
+    "ELSE 'file://' || replace(url_encode(regexp_replace({col}, '^file://', '')), '%2F', '/') END"
+)
+
+
 def encode_path(path: Column) -> Column:
     """Percent-encode a path, keeping '/', letters, digits and '-._~'."""
     enc = F.url_encode(path)

@@ -10,6 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quire.functions.uri import CANONICAL_URI_SQL
 from quire.operators import ledger as L
 from quire.operators import manifest as M
 from quire.session import store_path
@@ -18,6 +19,45 @@ from quire.sources.tables import read_table
 
 ARCHIVE_CLOCK = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
 
+# Reference SQL (DuckDB, tables registered as views under their names) that
+# states what some of these jobs return; the tests compare the jobs with it.
+STATUS_COUNTS_SQL = """
+SELECT status, count(*)::BIGINT AS n, count(*) / (SELECT count(*) FROM ledger)::DOUBLE AS share
+FROM ledger GROUP BY status
+"""
+
+LEDGER_LISTING_SQL = """
+SELECT (row_number() OVER (ORDER BY id) - 1)::BIGINT AS pos,
+       id, uri, status, enqueued_at, started_at, finished_at, error
+FROM ledger
+"""
+
+STUCK_PROCESSING_SQL = """
+SELECT id, uri, started_at,
+       ((epoch_us(TIMESTAMPTZ '2024-04-01 00:00:00+00') - epoch_us(started_at)) // 1000000)::BIGINT AS stuck_seconds
+FROM ledger
+WHERE status = 'processing'
+  AND (started_at IS NULL
+       OR epoch_us(TIMESTAMPTZ '2024-04-01 00:00:00+00') - epoch_us(started_at) >= 3600000000)
+"""
+
+REDROP_COUNTS_SQL = f"""
+WITH a AS (
+  SELECT DISTINCT {CANONICAL_URI_SQL.format(col="uri")} AS uri, poll_id, seen_at FROM arrivals
+)
+SELECT uri, count(*)::BIGINT AS n_arrivals, min(seen_at) AS first_seen, max(seen_at) AS last_seen,
+       count(*) > 1 AS redropped
+FROM a GROUP BY uri
+"""
+
+LOAD_PER_POLL_SQL = f"""
+WITH a AS (SELECT poll_id, {CANONICAL_URI_SQL.format(col="uri")} AS uri FROM arrivals),
+     busy AS (SELECT DISTINCT uri FROM ledger WHERE status = 'processing')
+SELECT poll_id, count(*)::BIGINT AS n_records, count(DISTINCT uri)::BIGINT AS n_files,
+       count(DISTINCT CASE WHEN uri NOT IN (SELECT uri FROM busy) THEN uri END)::BIGINT AS n_to_ingest
+FROM a GROUP BY poll_id
+"""
+
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)

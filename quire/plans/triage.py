@@ -12,6 +12,15 @@ from quire.sources.outputs import Outputs
 from quire.sources.tables import read_table
 
 
+# Reference SQL (DuckDB) for byte-identical inbox files.
+DUPLICATE_CONTENT_SQL = """
+WITH h AS (SELECT uri, sha256(content) AS content_sha256 FROM inbox WHERE octet_length(content) > 0),
+     g AS (SELECT content_sha256, count(*)::BIGINT AS group_size, min(uri) AS canonical_uri
+           FROM h GROUP BY content_sha256 HAVING count(*) >= 2)
+SELECT h.uri, h.content_sha256, g.group_size, g.canonical_uri, h.uri = g.canonical_uri AS is_canonical
+FROM h JOIN g USING (content_sha256)
+"""
+
 def _inbox(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "inbox")
 

@@ -9,6 +9,25 @@ from quire.operators import profile, tables
 from quire.operators.tables import SHEET_KEY, Recovery
 from quire.sources.tables import read_table
 
+# Reference SQL (DuckDB) for the jobs whose result plain SQL can state.
+SHEET_KINDS_SQL = """
+SELECT DISTINCT uri, sheet_idx, sheet,
+       CASE WHEN sheet IN ('Contents', 'Background Information', 'Notes') THEN 'prose'
+            WHEN regexp_full_match(sheet, '[0-9]+') THEN 'data'
+            ELSE 'ignored' END AS kind
+FROM workbook_sheets WHERE sheet IS NOT NULL
+"""
+
+SHEET_GRID_SQL = """
+WITH s AS (SELECT DISTINCT uri, sheet_idx, sheet FROM workbook_sheets WHERE sheet IS NOT NULL),
+     c AS (SELECT uri, sheet_idx, count(*) AS n_cells, count(DISTINCT row_idx) AS n_rows,
+                  max(row_idx) AS max_row, max(col_idx) AS max_col
+           FROM sheet_cells GROUP BY uri, sheet_idx)
+SELECT s.uri, s.sheet_idx, s.sheet, coalesce(c.n_cells, 0)::BIGINT AS n_cells,
+       coalesce(c.n_rows, 0)::BIGINT AS n_rows, c.max_row, c.max_col, c.n_cells IS NULL AS empty
+FROM s LEFT JOIN c USING (uri, sheet_idx)
+"""
+
 
 def load(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """The sheet list (deduplicated: a replayed listing repeats rows) and the cells."""
