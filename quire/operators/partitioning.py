@@ -60,6 +60,10 @@ def dense_index(df: DataFrame, order: list[str], start: Column | int = 0, name:
         "__mid", F.monotonically_increasing_id()
     )
     local = local.withColumn("__pos", F.col("__mid") - F.shiftleft(F.col("__pid").cast("bigint"), 33))
+    # Partition ids depend on how adaptive execution coalesces the range
+    # partitions, which may differ between two reads of one plan; fixing them
+    # once keeps the counts and the rows in agreement.
+    local = local.checkpoint(eager=True)
     counts = local.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
         "__pid",

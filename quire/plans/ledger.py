@@ -59,6 +59,123 @@ FROM a GROUP BY poll_id
 """
 
 
+# Each document's latest status record (copies of a row count once) with
+# its status text when that is valid JSON; the start of several queries below.
+_LATEST_RECORDS = """
+latest AS (
+  SELECT DISTINCT s.uri, s.doc_name, s.batch_id, s.status_json
+  FROM sidecars s
+  WHERE s.batch_id = (SELECT max(t.batch_id) FROM sidecars t WHERE t.uri = s.uri)
+),
+st AS (
+  SELECT uri, doc_name, CASE WHEN json_valid(status_json) THEN status_json END AS j FROM latest
+)"""
+
+# Outcome of each document: succeeded, and '<reason>: <detail>' on failure.
+_OUTCOMES = _LATEST_RECORDS + """,
+outcomes AS (
+  SELECT uri,
+         coalesce(json_extract_string(j, '$.status') = 'ok', false) AS succeeded,
+         CASE WHEN j IS NULL THEN 'no status was written'
+              WHEN json_extract_string(j, '$.status') = 'ok' THEN NULL
+              WHEN json_type(j, '$.detail') = 'VARCHAR' AND json_extract_string(j, '$.detail') <> ''
+                THEN coalesce(json_extract_string(j, '$.reason'), json_extract_string(j, '$.status'))
+                     || ': ' || json_extract_string(j, '$.detail')
+              ELSE coalesce(json_extract_string(j, '$.reason'), json_extract_string(j, '$.status')) END AS error
+  FROM st
+)"""
+
+INGEST_OUTCOMES_SQL = "WITH " + _OUTCOMES + "\nSELECT uri, succeeded, error FROM outcomes\n"
+
+_ARCHIVE_NOW = "TIMESTAMPTZ '2024-04-01 00:00:00+00'"
+
+CLAIM_PENDING_SQL = f"""
+SELECT id, uri, CASE WHEN status = 'pending' THEN 'processing' ELSE status END AS status, enqueued_at,
+       CASE WHEN status = 'pending' THEN {_ARCHIVE_NOW} ELSE started_at END AS started_at,
+       finished_at, error, status = 'pending' AS claimed
+FROM ledger
+"""
+
+APPLY_OUTCOMES_SQL = "WITH " + _OUTCOMES + f"""
+SELECT l.id, l.uri,
+       CASE WHEN l.status = 'processing' AND o.uri IS NOT NULL
+            THEN CASE WHEN o.succeeded THEN 'success' ELSE 'failed' END ELSE l.status END AS status,
+       l.enqueued_at, l.started_at,
+       CASE WHEN l.status = 'processing' AND o.uri IS NOT NULL THEN {_ARCHIVE_NOW} ELSE l.finished_at END
+         AS finished_at,
+       CASE WHEN l.status = 'processing' AND o.uri IS NOT NULL
+            THEN CASE WHEN o.succeeded THEN NULL ELSE coalesce(nullif(o.error, ''), 'unknown error') END
+            ELSE l.error END AS error
+FROM ledger l LEFT JOIN outcomes o USING (uri)
+"""
+
+_MERGED = f"""
+arrived AS (SELECT DISTINCT {CANONICAL_URI_SQL.format(col="uri")} AS uri FROM arrivals),
+merged AS (
+  SELECT l.id, l.uri,
+         CASE WHEN a.uri IS NOT NULL AND l.status IN ('success', 'failed') THEN 'pending' ELSE l.status END AS status,
+         CASE WHEN a.uri IS NOT NULL AND l.status IN ('success', 'failed') THEN {_ARCHIVE_NOW} ELSE l.enqueued_at END
+           AS enqueued_at,
+         CASE WHEN a.uri IS NOT NULL AND l.status IN ('success', 'failed') THEN NULL ELSE l.started_at END AS started_at,
+         CASE WHEN a.uri IS NOT NULL AND l.status IN ('success', 'failed') THEN NULL ELSE l.finished_at END
+           AS finished_at,
+         CASE WHEN a.uri IS NOT NULL AND l.status IN ('success', 'failed') THEN NULL ELSE l.error END AS error
+  FROM ledger l LEFT JOIN arrived a USING (uri)
+  UNION ALL
+  SELECT (SELECT coalesce(max(id), 0) FROM ledger) + row_number() OVER (ORDER BY a.uri) AS id, a.uri,
+         'pending', {_ARCHIVE_NOW}, NULL, NULL, NULL
+  FROM arrived a WHERE a.uri NOT IN (SELECT uri FROM ledger)
+)"""
+
+MERGE_ARRIVALS_SQL = "WITH " + _MERGED + "\nSELECT * FROM merged\n"
+
+ADVANCE_LEDGER_SQL = "WITH " + _OUTCOMES + "," + _MERGED + f"""
+SELECT m.id, m.uri,
+       CASE WHEN m.status = 'pending'
+            THEN CASE WHEN coalesce(o.succeeded, false) THEN 'success' ELSE 'failed' END ELSE m.status END AS status,
+       m.enqueued_at,
+       CASE WHEN m.status = 'pending' THEN {_ARCHIVE_NOW} ELSE m.started_at END AS started_at,
+       CASE WHEN m.status = 'pending' THEN {_ARCHIVE_NOW} ELSE m.finished_at END AS finished_at,
+       CASE WHEN m.status = 'pending'
+            THEN CASE WHEN o.uri IS NULL THEN 'no status was written'
+                      WHEN o.succeeded THEN NULL
+                      ELSE coalesce(nullif(o.error, ''), 'unknown error') END
+            ELSE m.error END AS error
+FROM merged m LEFT JOIN outcomes o USING (uri)
+"""
+
+LIST_DOCUMENTS_SQL = "WITH " + _LATEST_RECORDS + """
+SELECT (row_number() OVER (ORDER BY doc_name, uri) - 1)::BIGINT AS pos, uri, doc_name AS name,
+       CASE WHEN j IS NULL THEN 'in_progress' ELSE json_extract_string(j, '$.status') END AS status
+FROM st
+"""
+
+FAILURE_REASONS_SQL = "WITH " + _LATEST_RECORDS + """
+SELECT CASE WHEN j IS NULL THEN 'in_progress' ELSE json_extract_string(j, '$.status') END AS state,
+       CASE WHEN j IS NULL THEN NULL ELSE json_extract_string(j, '$.reason') END AS reason,
+       count(*)::BIGINT AS n_documents
+FROM st GROUP BY ALL
+"""
+
+REINGEST_HISTORY_SQL = """
+WITH r AS (SELECT DISTINCT uri, batch_id, written_at, status_json FROM sidecars),
+     b AS (SELECT uri, batch_id, written_at,
+                  CASE WHEN json_valid(status_json) THEN json_extract_string(status_json, '$.status')
+                       ELSE 'in_progress' END AS state
+           FROM r)
+SELECT uri, count(DISTINCT batch_id)::BIGINT AS n_batches, min(written_at) AS first_written,
+       max(written_at) AS last_written, list(state ORDER BY batch_id) AS states,
+       count(DISTINCT state) >= 2 AS changed
+FROM b GROUP BY uri
+"""
+
+LEDGER_DRIFT_SQL = "WITH " + _OUTCOMES + """
+SELECT l.id, l.uri, l.status AS ledger_status, o.succeeded, o.error AS outcome_error
+FROM ledger l JOIN outcomes o USING (uri)
+WHERE (l.status = 'success' AND NOT o.succeeded) OR (l.status = 'failed' AND o.succeeded)
+"""
+
+
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
