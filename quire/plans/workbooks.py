@@ -29,6 +29,111 @@ FROM s LEFT JOIN c USING (uri, sheet_idx)
 """
 
 
+# The steps of table recovery, as SQL.  Data sheets; the header row (first
+# row with two or more cells) and its width (cells present from column 0);
+# the end of data (first row after the header without a cell inside the
+# width, a missing row counting).
+_BOUNDS = """
+ds AS (SELECT DISTINCT uri, sheet_idx, sheet FROM workbook_sheets WHERE regexp_full_match(sheet, '[0-9]+')),
+dc AS (SELECT c.uri, c.sheet_idx, c.row_idx, c.col_idx, c.value
+       FROM sheet_cells c JOIN ds USING (uri, sheet_idx)),
+hdr AS (SELECT uri, sheet_idx, min(row_idx) AS header_row
+        FROM (SELECT uri, sheet_idx, row_idx FROM dc GROUP BY ALL HAVING count(*) >= 2) GROUP BY ALL),
+hc AS (SELECT dc.uri, dc.sheet_idx, dc.col_idx,
+              row_number() OVER (PARTITION BY dc.uri, dc.sheet_idx ORDER BY dc.col_idx) AS rn
+       FROM dc JOIN hdr ON dc.uri = hdr.uri AND dc.sheet_idx = hdr.sheet_idx AND dc.row_idx = hdr.header_row),
+wid AS (SELECT uri, sheet_idx, count(*) FILTER (WHERE col_idx = rn - 1) AS width FROM hc GROUP BY ALL),
+bounds AS (SELECT ds.uri, ds.sheet_idx, ds.sheet, hdr.header_row, coalesce(wid.width, 0)::INT AS width
+           FROM ds LEFT JOIN hdr USING (uri, sheet_idx) LEFT JOIN wid USING (uri, sheet_idx)),
+inw AS (SELECT dc.uri, dc.sheet_idx, dc.row_idx, dc.col_idx, dc.value, b.header_row
+        FROM dc JOIN bounds b USING (uri, sheet_idx)
+        WHERE b.width >= 2 AND dc.row_idx > b.header_row AND dc.col_idx < b.width),
+present AS (SELECT DISTINCT uri, sheet_idx, row_idx FROM inw),
+nexts AS (SELECT uri, sheet_idx, row_idx + 1 AS nxt FROM present
+          UNION SELECT uri, sheet_idx, header_row + 1 FROM bounds WHERE width >= 2),
+ends AS (SELECT n.uri, n.sheet_idx, min(n.nxt) AS end_row
+         FROM nexts n ANTI JOIN present p ON n.uri = p.uri AND n.sheet_idx = p.sheet_idx AND n.nxt = p.row_idx
+         GROUP BY ALL),
+outcome AS (SELECT b.*, e.end_row,
+                   coalesce(b.header_row IS NOT NULL AND b.width >= 2 AND e.end_row > b.header_row + 1, false) AS loaded
+            FROM bounds b LEFT JOIN ends e USING (uri, sheet_idx)),
+cells AS (SELECT i.uri, i.sheet_idx, i.row_idx - i.header_row - 1 AS data_row, i.col_idx, i.value
+          FROM inw i JOIN ends e USING (uri, sheet_idx) WHERE i.row_idx < e.end_row)"""
+
+HEADERS_SQL = "WITH " + _BOUNDS + """
+SELECT uri, sheet, header_row, width FROM bounds
+"""
+
+DATA_ROWS_SQL = "WITH " + _BOUNDS + """
+SELECT c.uri, ds.sheet, c.data_row, c.col_idx, c.value FROM cells c JOIN ds USING (uri, sheet_idx)
+"""
+
+SHEET_OUTCOMES_SQL = "WITH " + _BOUNDS + """
+SELECT uri, sheet_idx, sheet, loaded, CASE WHEN loaded THEN 'sheet_' || sheet END AS table_name FROM outcome
+"""
+
+FAILED_SHEETS_SQL = "WITH " + _BOUNDS + """
+SELECT uri, sheet_idx, sheet,
+       CASE WHEN header_row IS NULL THEN 'no_header' WHEN width < 2 THEN 'narrow' ELSE 'no_data' END AS cause,
+       header_row, width
+FROM outcome WHERE NOT loaded
+"""
+
+# Whitespace as Python's str.strip() sees it, and the number grammar.
+_WS = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_DIGITS = "[0-9](?:_?[0-9])*"
+_DOUBLE = (
+    f"(?i)[+-]?(?:(?:{_DIGITS}(?:\\.(?:{_DIGITS})?)?|\\.{_DIGITS})(?:e[+-]?{_DIGITS})?|nan|inf|infinity)"
+)
+
+TYPE_CENSUS_SQL = "WITH " + _BOUNDS + f""",
+cols AS (SELECT h.uri, h.sheet_idx, h.col_idx FROM hc h JOIN outcome o USING (uri, sheet_idx)
+         WHERE o.loaded AND h.col_idx < o.width),
+vals AS (SELECT uri, sheet_idx, col_idx, regexp_replace(value, '^{_WS}+|{_WS}+$', '', 'g') AS v FROM cells),
+stats AS (SELECT uri, sheet_idx, col_idx, count(*) AS n,
+                 bool_and(regexp_full_match(v, '-?[0-9]+') AND try_cast(v AS BIGINT) IS NOT NULL) AS all_long,
+                 bool_and(regexp_full_match(v, '-?[0-9]+') AND try_cast(v AS BIGINT) IS NOT NULL
+                          OR regexp_full_match(v, '{_DOUBLE}')) AS all_double
+          FROM vals GROUP BY ALL),
+typed AS (SELECT c.uri, c.sheet_idx,
+                 CASE WHEN coalesce(s.n, 0) = 0 THEN 'VARCHAR' WHEN s.all_long THEN 'BIGINT'
+                      WHEN s.all_double THEN 'DOUBLE' ELSE 'VARCHAR' END AS type,
+                 coalesce(s.n, 0) = 0 AS empty
+          FROM cols c LEFT JOIN stats s USING (uri, sheet_idx, col_idx))
+SELECT type, count(*)::BIGINT AS n_columns, count(DISTINCT (uri, sheet_idx))::BIGINT AS n_tables,
+       count(*) FILTER (WHERE empty)::BIGINT AS all_empty
+FROM typed GROUP BY type
+"""
+
+SHEET_TITLES_SQL = f"""
+WITH ds AS (SELECT DISTINCT uri, sheet_idx, sheet FROM workbook_sheets WHERE regexp_full_match(sheet, '[0-9]+')),
+contents AS (SELECT c.uri, c.row_idx, regexp_replace(c.value, '^{_WS}+|{_WS}+$', '', 'g') AS v
+             FROM sheet_cells c JOIN (SELECT DISTINCT uri, sheet_idx FROM workbook_sheets WHERE sheet = 'Contents') s
+               USING (uri, sheet_idx)
+             WHERE c.col_idx = 0),
+m AS (SELECT uri, row_idx,
+             regexp_extract(v, '^Worksheet{_WS}+([0-9]+){_WS}*[–-]{_WS}*([^\n]+)', 1) AS k,
+             regexp_replace(regexp_extract(v, '^Worksheet{_WS}+([0-9]+){_WS}*[–-]{_WS}*([^\n]+)', 2),
+                            '^{_WS}+|{_WS}+$', '', 'g') AS title
+      FROM contents WHERE regexp_matches(v, '^Worksheet{_WS}+([0-9]+){_WS}*[–-]{_WS}*([^\n]+)')),
+best AS (SELECT uri, k, arg_max(title, row_idx) AS title FROM m GROUP BY ALL)
+SELECT ds.uri, ds.sheet, coalesce(b.title, 'Sheet ' || ds.sheet) AS title
+FROM ds LEFT JOIN best b ON b.uri = ds.uri AND b.k = ds.sheet
+"""
+
+BACKGROUND_SQL = """
+WITH ok AS (SELECT DISTINCT uri FROM workbook_sheets EXCEPT SELECT uri FROM workbook_sheets WHERE error IS NOT NULL),
+prose AS (SELECT DISTINCT uri, sheet_idx, sheet FROM workbook_sheets
+          WHERE sheet IN ('Contents', 'Background Information', 'Notes')),
+blocks AS (SELECT p.uri, p.sheet_idx,
+                  '## ' || p.sheet || chr(10) || string_agg(c.value, chr(10) ORDER BY c.row_idx) AS block
+           FROM prose p JOIN sheet_cells c USING (uri, sheet_idx) WHERE c.col_idx = 0
+           GROUP BY p.uri, p.sheet_idx, p.sheet)
+SELECT ok.uri, coalesce((SELECT string_agg(b.block, chr(10) || chr(10) ORDER BY b.sheet_idx)
+                         FROM blocks b WHERE b.uri = ok.uri), '') AS background
+FROM ok
+"""
+
 def load(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """The sheet list (deduplicated: a replayed listing repeats rows) and the cells."""
     sheets = read_table(spark, root, "workbook_sheets").dropDuplicates(["uri", "sheet_idx", "sheet", "error"])
