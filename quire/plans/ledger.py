@@ -175,6 +175,58 @@ FROM ledger l JOIN outcomes o USING (uri)
 WHERE (l.status = 'success' AND NOT o.succeeded) OR (l.status = 'failed' AND o.succeeded)
 """
 
+# Latest record of each document with both JSON texts, when valid.
+_LATEST_BOTH = """
+latest AS (
+  SELECT DISTINCT s.uri, s.doc_name, s.batch_id, s.status_json, s.metadata_json
+  FROM sidecars s
+  WHERE s.batch_id = (SELECT max(t.batch_id) FROM sidecars t WHERE t.uri = s.uri)
+),
+lm AS (
+  SELECT uri, doc_name, batch_id, status_json, metadata_json,
+         CASE WHEN json_valid(status_json) THEN status_json END AS j,
+         CASE WHEN json_valid(metadata_json) THEN metadata_json END AS m
+  FROM latest
+)"""
+
+REBUILD_MANIFEST_SQL = "WITH " + _LATEST_BOTH + """
+SELECT uri, doc_name, batch_id,
+       CASE WHEN j IS NULL THEN 'in_progress' ELSE json_extract_string(j, '$.status') END AS state,
+       json_extract_string(j, '$.status') AS status,
+       json_extract_string(j, '$.reason') AS reason,
+       json_extract_string(j, '$.detail') AS detail,
+       CASE WHEN json_type(j, '$.failed_sheets') = 'ARRAY'
+            THEN json_extract_string(j, '$.failed_sheets[*]') END AS failed_sheets,
+       json_extract_string(m, '$.title') AS title,
+       json_extract_string(m, '$.kind') AS kind,
+       CASE WHEN json_type(m, '$.tables') = 'ARRAY' THEN json_array_length(m, '$.tables')::INT END AS n_tables
+FROM lm
+"""
+
+METADATA_CATALOG_SQL = "WITH " + _LATEST_BOTH + """,
+tables AS (
+  SELECT uri, unnest(json_extract(m, '$.tables[*]')) AS tbl FROM lm WHERE json_type(m, '$.tables') = 'ARRAY'),
+cols AS (
+  SELECT uri, tbl, unnest(range(json_array_length(tbl, '$.columns')::BIGINT)) AS i
+  FROM tables WHERE json_type(tbl, '$.columns') = 'ARRAY')
+SELECT uri, json_extract_string(tbl, '$.table_name') AS table_name, json_extract_string(tbl, '$.title') AS title,
+       json_extract(tbl, '$.row_count')::BIGINT AS row_count, i::INT AS col_pos,
+       json_extract_string(tbl, '$.columns[' || i || '].name') AS name,
+       json_extract_string(tbl, '$.columns[' || i || '].original_name') AS original_name,
+       json_extract_string(tbl, '$.columns[' || i || '].type') AS type,
+       json_extract(tbl, '$.columns[' || i || '].null_count')::BIGINT AS null_count
+FROM cols
+"""
+
+DOCUMENT_DETAILS_SQL = "WITH " + _LATEST_BOTH + """
+SELECT uri, doc_name AS name, status_json, metadata_json,
+       coalesce(json_extract_string(j, '$.status') = 'ok', false)
+         AND coalesce(json_extract_string(m, '$.kind'), '') <> 'queryable_dataset' AS has_chunks,
+       CASE WHEN json_type(m, '$.tables') = 'ARRAY'
+            THEN list_sort(json_extract_string(m, '$.tables[*].table_name')) ELSE [] END AS table_names
+FROM lm
+"""
+
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)

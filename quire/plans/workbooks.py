@@ -134,6 +134,98 @@ SELECT ok.uri, coalesce((SELECT string_agg(b.block, chr(10) || chr(10) ORDER BY
 FROM ok
 """
 
+# Column names, types and typed values of loaded tables, as SQL: names are
+# slugs of the header cells (repeats numbered, remaining clashes suffixed with
+# the column index); types follow the number grammar over stripped values.
+_COLUMNS = _BOUNDS + f""",
+named0 AS (
+  SELECT h.uri, h.sheet_idx, h.col_idx, c.value AS original_name,
+         trim(regexp_replace(lower(regexp_replace(c.value, '^{_WS}+|{_WS}+$', '', 'g')), '[^a-z0-9]+', '_', 'g'), '_')
+           AS slug0
+  FROM hc h JOIN bounds b USING (uri, sheet_idx)
+       JOIN dc c ON c.uri = h.uri AND c.sheet_idx = h.sheet_idx AND c.row_idx = b.header_row AND c.col_idx = h.col_idx
+  WHERE b.width >= 2 AND h.col_idx < b.width),
+named1 AS (
+  SELECT *, CASE WHEN slug0 = '' THEN 'col' WHEN regexp_matches(slug0, '^[0-9]') THEN '_' || slug0 ELSE slug0 END AS base
+  FROM named0),
+named2 AS (
+  SELECT *, row_number() OVER (PARTITION BY uri, sheet_idx, base ORDER BY col_idx) - 1 AS k FROM named1),
+named3 AS (
+  SELECT *, CASE WHEN k = 0 THEN base ELSE base || '_' || k END AS name1 FROM named2),
+named AS (
+  SELECT n.uri, n.sheet_idx, n.col_idx, n.original_name,
+         CASE WHEN EXISTS (SELECT 1 FROM named3 e WHERE e.uri = n.uri AND e.sheet_idx = n.sheet_idx
+                           AND e.col_idx < n.col_idx AND e.name1 = n.name1)
+              THEN n.name1 || '__' || n.col_idx ELSE n.name1 END AS name
+  FROM named3 n),
+vals AS (SELECT uri, sheet_idx, data_row, col_idx, value, regexp_replace(value, '^{_WS}+|{_WS}+$', '', 'g') AS v
+         FROM cells),
+stats AS (SELECT uri, sheet_idx, col_idx, count(*) AS n,
+                 bool_and(regexp_full_match(v, '-?[0-9]+') AND try_cast(v AS BIGINT) IS NOT NULL) AS all_long,
+                 bool_and(regexp_full_match(v, '-?[0-9]+') AND try_cast(v AS BIGINT) IS NOT NULL
+                          OR regexp_full_match(v, '{_DOUBLE}')) AS all_double
+          FROM vals GROUP BY ALL),
+typed AS (SELECT n.*, CASE WHEN coalesce(s.n, 0) = 0 THEN 'VARCHAR' WHEN s.all_long THEN 'BIGINT'
+                           WHEN s.all_double THEN 'DOUBLE' ELSE 'VARCHAR' END AS type, coalesce(s.n, 0) AS n_values
+          FROM named n LEFT JOIN stats s USING (uri, sheet_idx, col_idx)),
+cast_vals AS (
+  SELECT v.uri, v.sheet_idx, v.data_row, v.col_idx, t.type,
+         CASE WHEN t.type = 'BIGINT' THEN try_cast(v.v AS BIGINT) END AS v_long,
+         CASE WHEN t.type = 'DOUBLE' THEN
+           CASE WHEN lower(regexp_replace(v.v, '^[+-]', '')) = 'nan' THEN 'NaN'::DOUBLE
+                WHEN lower(regexp_replace(v.v, '^[+-]', '')) IN ('inf', 'infinity')
+                  THEN CASE WHEN v.v LIKE '-%' THEN '-Infinity'::DOUBLE ELSE 'Infinity'::DOUBLE END
+                ELSE try_cast(replace(v.v, '_', '') AS DOUBLE) END END AS v_double,
+         CASE WHEN t.type = 'VARCHAR' THEN v.value END AS v_string
+  FROM vals v JOIN typed t USING (uri, sheet_idx, col_idx)),
+tbl AS (SELECT uri, sheet_idx, sheet, 'sheet_' || sheet AS table_name, end_row - header_row - 1 AS n_rows
+        FROM outcome WHERE loaded)"""
+
+COLUMN_NAMES_SQL = "WITH " + _COLUMNS + """
+SELECT n.uri, ds.sheet, n.col_idx, n.original_name, n.name FROM named n JOIN ds USING (uri, sheet_idx)
+"""
+
+COLUMN_TYPES_SQL = "WITH " + _COLUMNS + """
+SELECT t.uri, ds.sheet, t.col_idx, t.name, t.type FROM typed t JOIN ds USING (uri, sheet_idx)
+"""
+
+CAST_CELLS_SQL = "WITH " + _COLUMNS + """
+SELECT c.uri, ds.sheet, c.data_row, c.col_idx, c.v_long, c.v_double, c.v_string
+FROM cast_vals c JOIN ds USING (uri, sheet_idx)
+"""
+
+NUMERIC_PROFILE_SQL = "WITH " + _COLUMNS + """
+SELECT t.uri, b.table_name, t.name, t.type, (b.n_rows - count(c.col_idx))::BIGINT AS null_count,
+       min(c.v_long) AS min_long, max(c.v_long) AS max_long,
+       min(c.v_double) AS min_double, max(c.v_double) AS max_double,
+       CASE WHEN t.type = 'BIGINT' THEN avg(c.v_long::DOUBLE) ELSE avg(c.v_double) END AS avg
+FROM typed t JOIN tbl b USING (uri, sheet_idx)
+     LEFT JOIN cast_vals c ON c.uri = t.uri AND c.sheet_idx = t.sheet_idx AND c.col_idx = t.col_idx
+WHERE t.type IN ('BIGINT', 'DOUBLE')
+GROUP BY t.uri, t.sheet_idx, t.col_idx, b.table_name, t.name, t.type, b.n_rows
+"""
+
+TEXT_PROFILE_SQL = "WITH " + _COLUMNS + """
+SELECT t.uri, b.table_name, t.name, (b.n_rows - count(c.v_string))::BIGINT AS null_count,
+       count(DISTINCT c.v_string)::BIGINT AS distinct_count
+FROM typed t JOIN tbl b USING (uri, sheet_idx)
+     LEFT JOIN cast_vals c ON c.uri = t.uri AND c.sheet_idx = t.sheet_idx AND c.col_idx = t.col_idx
+WHERE t.type = 'VARCHAR'
+GROUP BY t.uri, t.sheet_idx, t.col_idx, b.table_name, t.name, b.n_rows
+"""
+
+TOP_VALUES_SQL = "WITH " + _COLUMNS + """,
+counted AS (
+  SELECT t.uri, b.table_name, t.name, c.v_string AS value, count(*)::BIGINT AS count
+  FROM typed t JOIN tbl b USING (uri, sheet_idx)
+       JOIN cast_vals c ON c.uri = t.uri AND c.sheet_idx = t.sheet_idx AND c.col_idx = t.col_idx
+  WHERE t.type = 'VARCHAR'
+  GROUP BY t.uri, t.sheet_idx, t.col_idx, b.table_name, t.name, c.v_string),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY uri, table_name, name ORDER BY count DESC, value) AS rank FROM counted)
+SELECT uri, table_name, name, rank::INT AS rank, value, count FROM ranked WHERE rank <= 5
+"""
+
 def load(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """The sheet list (deduplicated: a replayed listing repeats rows) and the cells."""
     sheets = read_table(spark, root, "workbook_sheets").dropDuplicates(["uri", "sheet_idx", "sheet", "error"])

@@ -2,8 +2,8 @@
 
 Parquet has no MERGE, so each store keeps immutable batches::
 
-    <root>/data/batch_id=<n>/      rows written by batch n
-    <root>/commits/batch_id=<n>/   the keys batch n (re)wrote, written last
+    <root>/data/store_batch=<n>/      rows written by batch n
+    <root>/commits/store_batch=<n>/   the keys batch n (re)wrote, written last
 
 Replaying batch ``n`` overwrites both folders, so a retried or restarted
 batch is idempotent.  Readers take, for every key, the rows of its latest
@@ -23,6 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+# Partition column of the batch folders; distinct from any stored column
+# (manifests carry their own ``batch_id``).
+BATCH = "store_batch"
+
+
 def _schema(ddl: str | StructType) -> StructType:
     return ddl if isinstance(ddl, StructType) else StructType.fromDDL(ddl)
 
@@ -57,36 +62,36 @@ class BatchStore:
             data.repartition(n, self.key)
             .sortWithinPartitions(*self.order)
             .write.mode("overwrite")
-            .parquet(os.path.join(self.data_path, f"batch_id={batch_id}"))
+            .parquet(os.path.join(self.data_path, f"{BATCH}={batch_id}"))
         )
         (
             keys.select(self.key)
             .distinct()
             .write.mode("overwrite")
-            .parquet(os.path.join(self.commits_path, f"batch_id={batch_id}"))
+            .parquet(os.path.join(self.commits_path, f"{BATCH}={batch_id}"))
         )
 
     def latest(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """``(key, batch_id)`` of each key's latest committed batch
+        """``(key, store_batch)`` of each key's latest committed batch
         (only batches below ``before`` when given)."""
         key_type = self.schema[self.key].dataType.simpleString()
         commits = (
-            spark.read.schema(f"{self.key} {key_type}, batch_id bigint")
+            spark.read.schema(f"{self.key} {key_type}, {BATCH} bigint")
             .option("basePath", self.commits_path)
             .parquet(self.commits_path)
         )
         if before is not None:
-            commits = commits.filter(F.col("batch_id") < before)
-        return commits.groupBy(self.key).agg(F.max("batch_id").alias("batch_id"))
+            commits = commits.filter(F.col(BATCH) < before)
+        return commits.groupBy(self.key).agg(F.max(BATCH).alias(BATCH))
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """Rows of every key's latest committed batch (empty before any
         commit); with ``before``, the state as it was before that batch."""
-        schema = StructType(self.schema.fields + _schema("batch_id bigint").fields)
+        schema = StructType(self.schema.fields + _schema(f"{BATCH} bigint").fields)
         try:
             latest = self.latest(spark, before)
             data = spark.read.schema(schema).option("basePath", self.data_path).parquet(self.data_path)
         except AnalysisException:
             return spark.createDataFrame([], self.schema)
-        rows = data.join(latest, [self.key, "batch_id"], "left_semi")
+        rows = data.join(latest, [self.key, BATCH], "left_semi")
         return rows.select(*[f.name for f in self.schema.fields])
