@@ -119,13 +119,19 @@ def route(mime_type: Column, allowed: Column) -> Column:
     )
 
 
+# Largest allow-list that is broadcast; a longer one is shuffle-joined.
+MAX_BROADCAST_TYPES = 100_000
+
+
 def route_documents(detected: DataFrame, mime_allow: DataFrame) -> DataFrame:
     """Add ``route``: the allowed list first, then pdf, xlsx or text.
 
-    The allowed list is a fixed configuration table of a dozen rows, so it
-    is broadcast.
+    The allowed list is a configuration table (a dozen rows in practice); it
+    is counted first and broadcast only under ``MAX_BROADCAST_TYPES`` types.
     """
-    allow = F.broadcast(mime_allow.select("mime_type").distinct().withColumn("_allowed", F.lit(True)))
+    allow = mime_allow.select("mime_type").distinct().withColumn("_allowed", F.lit(True))
+    if allow.count() <= MAX_BROADCAST_TYPES:
+        allow = F.broadcast(allow)
     routed = detected.join(allow, "mime_type", "left")
     return routed.withColumn(
         "route", route(F.col("mime_type"), F.coalesce(F.col("_allowed"), F.lit(False)))
