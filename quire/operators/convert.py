@@ -171,16 +171,16 @@ def _decode_fn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for uri, data in zip(batch.column("uri").to_pylist(), batch.column("content").to_pylist()):
-            rows: list[tuple] = []
             try:
-                for idx, name, cells in sheets.read_workbook(data or b""):
-                    rows.append((uri, idx, name, None, None, None, None))
-                    rows.extend((uri, idx, name, r, c, v, None) for r, c, v in cells())
+                for idx, name, r, c, v in sheets.iter_workbook(data or b""):
+                    add(uri, idx, name, r, c, v, None)
+                    if len(out["uri"]) >= _OUT_ROWS:
+                        yield pa.RecordBatch.from_pydict(out, schema=_DECODED_ARROW)
+                        out = {n: [] for n in names}
             except Exception as exc:
-                # A workbook that fails anywhere contributes only its error row.
-                rows = [(uri, None, None, None, None, None, _error(exc))]
-            for row in rows:
-                add(*row)
+                # Rows already emitted for this workbook are dropped downstream
+                # (``sheets_of``, ``cells_of``) because of this error row.
+                add(uri, None, None, None, None, None, _error(exc))
             if len(out["uri"]) >= _OUT_ROWS:
                 yield pa.RecordBatch.from_pydict(out, schema=_DECODED_ARROW)
                 out = {n: [] for n in names}
@@ -197,13 +197,25 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     return files.select("uri", "content").mapInArrow(_decode_fn, DECODED_SCHEMA)
 
 
+def _failed(decoded: DataFrame) -> DataFrame:
+    """URIs of workbooks that failed to decode (one row each)."""
+    return decoded.filter(F.col("error").isNotNull()).select("uri")
+
+
 def sheets_of(decoded: DataFrame) -> DataFrame:
-    """``(uri, sheet_idx, sheet, error)``: one row per sheet or per unreadable workbook."""
-    return decoded.filter(F.col("row_idx").isNull()).select("uri", "sheet_idx", "sheet", "error")
+    """``(uri, sheet_idx, sheet, error)``: one row per sheet or per unreadable workbook.
+
+    A workbook that failed part-way keeps only its error row.
+    """
+    markers = decoded.filter(F.col("row_idx").isNull())
+    good = markers.filter(F.col("error").isNull()).join(_failed(decoded), "uri", "left_anti")
+    return good.unionByName(markers.filter(F.col("error").isNotNull())).select("uri", "sheet_idx", "sheet", "error")
 
 
 def cells_of(decoded: DataFrame) -> DataFrame:
-    return decoded.filter(F.col("row_idx").isNotNull()).select("uri", "sheet_idx", "sheet", "row_idx", "col_idx", "value")
+    """Non-empty cells of the workbooks that decoded completely."""
+    cells = decoded.filter(F.col("row_idx").isNotNull()).join(_failed(decoded), "uri", "left_anti")
+    return cells.select("uri", "sheet_idx", "sheet", "row_idx", "col_idx", "value")
 
 
 def doc_name_of(file_name: Column) -> Column:

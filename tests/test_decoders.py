@@ -184,3 +184,29 @@ def test_detect_mime_content_first_then_extension(spark):
         ".hidden": (T.OCTET, False),
         "page.HTM": ("text/html", False),
     }
+
+
+def test_workbook_failing_part_way_keeps_only_its_error_row(spark):
+    wb = (
+        f'<workbook xmlns="{S_NS}" xmlns:r="{R_NS}"><sheets>'
+        '<sheet name="1" sheetId="1" r:id="rId1"/><sheet name="2" sheetId="2" r:id="rId2"/></sheets></workbook>'
+    )
+    rels = (
+        '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+        '<Relationship Id="rId1" Target="worksheets/sheet1.xml"/>'
+        '<Relationship Id="rId2" Target="worksheets/sheet2.xml"/></Relationships>'
+    )
+    good = f'<worksheet xmlns="{S_NS}"><sheetData><row r="1"><c r="A1" t="inlineStr"><is><t>ok</t></is></c></row></sheetData></worksheet>'
+    broken = f'<worksheet xmlns="{S_NS}"><sheetData><row r="1"><c r="A1"><v>1</v></c></row><row'  # cut short on purpose
+    bad = zipped({"xl/workbook.xml": wb, "xl/_rels/workbook.xml.rels": rels,
+                  "xl/worksheets/sheet1.xml": good, "xl/worksheets/sheet2.xml": broken})
+    fine = zipped({"xl/workbook.xml": wb.replace('<sheet name="2" sheetId="2" r:id="rId2"/>', ""),
+                   "xl/_rels/workbook.xml.rels": rels, "xl/worksheets/sheet1.xml": good})
+    files = spark.createDataFrame(
+        [("file:///a/bad.xlsx", bytearray(bad)), ("file:///a/fine.xlsx", bytearray(fine))], "uri string, content binary"
+    )
+    decoded = C.decode_workbooks(files)
+    sheets_rows = sorted((r.uri, r.sheet_idx, r.sheet, r.error is not None) for r in C.sheets_of(decoded).collect())
+    assert sheets_rows == [("file:///a/bad.xlsx", None, None, True), ("file:///a/fine.xlsx", 0, "1", False)]
+    cells = [(r.uri, r.value) for r in C.cells_of(decoded).collect()]
+    assert cells == [("file:///a/fine.xlsx", "ok")]
