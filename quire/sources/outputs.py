@@ -37,8 +37,10 @@ class Outputs:
 
     def __init__(self, root: str):
         self.root = root
-        self.chunks = BatchStore(os.path.join(root, "chunks"), CHUNKS, order=["uri", "index"])
+        # A document's chunks are made by one task and each file's bytes are
+        # one row, so neither store needs a shuffle to keep keys together.
+        self.chunks = BatchStore(os.path.join(root, "chunks"), CHUNKS, order=["uri", "index"], cluster=False)
         self.manifest = BatchStore(os.path.join(root, "manifest"), MANIFEST)
-        self.assets = BatchStore(os.path.join(root, "assets"), ASSETS)
+        self.assets = BatchStore(os.path.join(root, "assets"), ASSETS, cluster=False)
         self.tables = BatchStore(os.path.join(root, "tables"), TABLE_CELLS, order=["uri", "table_name", "row", "col_idx"])
         self.columns = BatchStore(os.path.join(root, "columns"), TABLE_COLUMNS, order=["uri", "table_name", "col_idx"])

@@ -8,9 +8,14 @@ Parquet has no MERGE, so each store keeps immutable batches::
 Replaying batch ``n`` overwrites both folders, so a retried or restarted
 batch is idempotent.  Readers take, for every key, the rows of its latest
 committed batch: rewriting a document replaces all of its earlier rows at
-once, and a batch that failed before its commit is invisible.  Data is
-hash-partitioned by key and sorted within partitions, so one key's rows sit
-together and in order.
+once, and a batch that failed before its commit is invisible.
+
+Clustered stores hash-partition each batch on its full sort order, not on
+the key alone, so a key holding a third of the batch is still split over
+many tasks (and no sampling pass recomputes the input); files are sorted,
+so a reader of one key skips other row groups by their statistics.  Stores
+whose rows already arrive grouped (one row per key, or a document's rows
+made by one task) are only sorted within partitions, without a shuffle.
 """
 
 from __future__ import annotations
@@ -35,11 +40,13 @@ def _schema(ddl: str | StructType) -> StructType:
 class BatchStore:
     """A keyed store of Parquet batches under ``root``."""
 
-    def __init__(self, root: str, schema: str | StructType, key: str = "uri", order: list[str] | None = None):
+    def __init__(self, root: str, schema: str | StructType, key: str = "uri", order: list[str] | None = None,
+                 cluster: bool = True):
         self.root = root
         self.schema = _schema(schema)
         self.key = key
         self.order = order or [key]
+        self.cluster = cluster
 
     @property
     def data_path(self) -> str:
@@ -57,10 +64,11 @@ class BatchStore:
         """
         cols = [f.name for f in self.schema.fields]
         data = rows.select(*cols)
-        n = partitions or rows.sparkSession.sparkContext.defaultParallelism
+        if self.cluster:
+            n = partitions or rows.sparkSession.sparkContext.defaultParallelism
+            data = data.repartition(n, *self.order)
         (
-            data.repartition(n, self.key)
-            .sortWithinPartitions(*self.order)
+            data.sortWithinPartitions(*self.order)
             .write.mode("overwrite")
             .parquet(os.path.join(self.data_path, f"{BATCH}={batch_id}"))
         )
