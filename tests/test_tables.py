@@ -105,3 +105,41 @@ def test_profiles_count_nulls_and_distincts(spark):
     assert (note.null_count, note.distinct_count) == (1, 2)
     top = [r for r in P.top_values(rec).collect() if r.table_name == "sheet_1"]
     assert sorted(r.value for r in top) == ["first", "third"]
+
+
+FLEET = "file:///srv/archive/fleet.xlsx"
+
+
+def fleet(spark):
+    """The worked fleet workbook: a contents line and one data sheet (made up)."""
+    sheets = spark.createDataFrame([(FLEET, 0, "Contents", None), (FLEET, 1, "1", None)], SCHEMAS["workbook_sheets"])
+    cells = [(FLEET, 0, "Contents", 0, 0, "Worksheet 1 – Vessels")]
+    grid = [["Type", "2024", "Cost (£m)"], ["Ferry", "11", "1.5"], ["Tug", "2", "3"], ["Ferry", None, "1.5"]]
+    for r, row in enumerate(grid):
+        for c, v in enumerate(row):
+            if v is not None:
+                cells.append((FLEET, 1, "1", r, c, v))
+    return X.Recovery(sheets, spark.createDataFrame(cells, SCHEMAS["sheet_cells"]))
+
+
+def test_fleet_schema_card_and_profile(spark):
+    from quire.plans.workbooks import workbook_records
+
+    rec = fleet(spark)
+    records = workbook_records(rec)
+    [card] = P.schema_cards(records).collect()
+    assert card.card == "\n".join([
+        "Dataset: fleet",
+        "## Contents",
+        "Worksheet 1 – Vessels",
+        "",
+        'Table "sheet_1" (Vessels), 3 rows:',
+        '  - type (VARCHAR) [originally "Type"] e.g. Ferry, Tug',
+        '  - _2024 (BIGINT) [originally "2024"] range 2-11',
+        '  - cost_m (DOUBLE) [originally "Cost (£m)"] range 1.5-3.0',
+    ])
+    [wb] = records.collect()
+    assert (wb.title, wb.kind, wb.table_names, wb.failed_sheets) == ("fleet", "queryable_dataset", ["sheet_1"], [])
+    numeric = {r.name: r for r in P.profile_numeric(rec).collect()}
+    year = numeric["_2024"]
+    assert (year.null_count, year.min_long, year.max_long, year.avg) == (1, 2, 11, 6.5)
