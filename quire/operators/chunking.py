@@ -94,7 +94,7 @@ def _chunks_fn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _section, _piece, path, text in splitters.chunk_markdown(markdown):
                 out["uri"].append(uri)
                 out["index"].append(index)
-                out["headings"].append([h for h in path if h])
+                out["headings"].append([h for h in path if h is not None])
                 out["text"].append(text)
                 index += 1
                 if len(out["uri"]) >= _OUT_ROWS:
@@ -118,8 +118,8 @@ def chunk_documents(markdown: DataFrame) -> DataFrame:
     """``(uri, markdown)`` -> ``(uri, index, headings, text)``.
 
     Sections are size-split alone, so overlap never crosses a section;
-    ``index`` runs from 0 across the document; empty heading levels are
-    omitted from ``headings``.
+    ``index`` runs from 0 across the document; unset heading levels are
+    omitted from ``headings`` (a bare '#' sets its level to '', which is kept).
     """
     return markdown.select("uri", "markdown").mapInArrow(_chunks_fn, CHUNK_SCHEMA)
 
