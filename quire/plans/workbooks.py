@@ -332,6 +332,17 @@ def workbook_records(rec: Recovery) -> DataFrame:
     return profile.profile_workbooks(rec, background, titles)
 
 
+def profile_tables(spark: SparkSession, root: str) -> DataFrame:
+    """One row per loaded table: name, title, row count and its column
+    profiles in column order (null count, extremes and mean for numbers,
+    distinct count and top values for text)."""
+    rec = recovery(spark, root)
+    titles = tables.sheet_titles(rec.sheets, rec.cells)
+    return profile.profile_tables(rec, titles).select(
+        "uri", "table.table_name", "table.title", "table.row_count", "table.columns"
+    )
+
+
 def profile_workbooks(spark: SparkSession, root: str) -> DataFrame:
     return workbook_records(recovery(spark, root)).select(
         "uri", "title", "mime_type", "kind", "background", "table_names", "failed_sheets"

@@ -9,8 +9,8 @@ rows last.  Ledger, outputs and stream checkpoint live below one folder.
 
 A replayed micro-batch reads the ledger as it was before that batch and
 overwrites its own outputs, so a restart loses and repeats nothing.  Input
-files are never deleted here; clearing them is the caller's choice, after
-their bytes are archived.
+files are never deleted here; ``clearable_inputs`` lists those that finished
+and whose bytes are archived, for the caller to clear when asked.
 """
 
 from __future__ import annotations
@@ -80,6 +80,12 @@ def ingest_stream(spark: SparkSession, folder: str, inbox: DataFrame, ledger: Da
     return store.read(spark).select("id", "uri", "status", "error")
 
 
+def clearable_inputs(spark: SparkSession, base: str) -> DataFrame:
+    """Inputs of a streaming ingestion under ``base`` that finished and were
+    archived, so the caller may clear them from the inbox."""
+    return L.clearable_inputs(ledger_store(base).read(spark), Outputs(os.path.join(base, "outputs")).assets.read(spark))
+
+
 def ingest_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """``ingest_stream`` over the arrival records stored with the tables."""
     return ingest_stream(

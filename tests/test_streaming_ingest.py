@@ -66,3 +66,16 @@ def test_stream_matches_rules_and_batch_outcomes(spark, request, tmp_path, sampl
         read_table(spark, root, "mime_allow"), pattern="arrivals.parquet", root=str(tmp_path / "stream"),
     )
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, got_df.collect()))
+
+
+def test_clearable_inputs_need_a_final_status_and_an_archived_copy(spark):
+    from quire.operators.ledger import clearable_inputs
+    from quire.sources.tables import SCHEMAS
+
+    ledger = spark.createDataFrame(
+        [(1, "file:///a", "success", None, None, None, None), (2, "file:///b", "failed", None, None, None, "x"),
+         (3, "file:///c", "processing", None, None, None, None), (4, "file:///d", "success", None, None, None, None)],
+        SCHEMAS["ledger"],
+    )
+    assets = spark.createDataFrame([("file:///a",), ("file:///b",), ("file:///c",)], "uri string")
+    assert sorted(r.uri for r in clearable_inputs(ledger, assets).collect()) == ["file:///a", "file:///b"]

@@ -143,3 +143,14 @@ def test_fleet_schema_card_and_profile(spark):
     numeric = {r.name: r for r in P.profile_numeric(rec).collect()}
     year = numeric["_2024"]
     assert (year.null_count, year.min_long, year.max_long, year.avg) == (1, 2, 11, 6.5)
+
+
+def test_fleet_table_profile(spark):
+    rec = fleet(spark)
+    titles = X.sheet_titles(rec.sheets, rec.cells)
+    [row] = P.profile_tables(rec, titles).collect()
+    table = row.table
+    assert (table.table_name, table.title, table.row_count) == ("sheet_1", "Vessels", 3)
+    assert [c.name for c in table.columns] == ["type", "_2024", "cost_m"]
+    kind = table.columns[0]
+    assert (kind.distinct_count, [(t.value, t["count"]) for t in kind.top_values]) == (2, [("Ferry", 2), ("Tug", 1)])
