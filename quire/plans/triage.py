@@ -48,18 +48,17 @@ def triage_inbox(spark: SparkSession, root: str) -> DataFrame:
     """Triage every inbox file; quarantined files get their raw bytes archived
     and a failed status written before anything else happens to them."""
     outputs = Outputs(store_path(spark, "triage_inbox"))
-    t = triaged(spark, root).persist()
-    try:
-        quarantined = t.filter("quarantined")
-        raw = _inbox(spark, root).join(quarantined.select("uri"), "uri", "left_semi")
-        archive(spark, raw.select("uri", "file_name", "modified_at", "content"), outputs, 0)
-        records = status_records(
-            T.quarantine_unsupported(quarantined).withColumn("failed_sheets", F.lit(None).cast("array<string>")),
-            batch_id=0,
-        )
-        outputs.manifest.write(records, records.select("uri"), 0)
-    finally:
-        t.unpersist()
+    # The triaged rows carry no file bytes, so materialising them is cheap and
+    # spares the archive, the statuses and the caller a second detection pass.
+    t = triaged(spark, root).checkpoint(eager=True)
+    quarantined = t.filter("quarantined")
+    raw = _inbox(spark, root).join(quarantined.select("uri"), "uri", "left_semi")
+    archive(spark, raw.select("uri", "file_name", "modified_at", "content"), outputs, 0)
+    records = status_records(
+        T.quarantine_unsupported(quarantined).withColumn("failed_sheets", F.lit(None).cast("array<string>")),
+        batch_id=0,
+    )
+    outputs.manifest.write(records, records.select("uri"), 0)
     return t
 
 
