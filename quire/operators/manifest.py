@@ -166,3 +166,46 @@ def ledger_sidecar_drift(ledger: DataFrame, sidecars: DataFrame) -> DataFrame:
     return j.filter(drift).select(
         "id", "uri", F.col("status").alias("ledger_status"), "succeeded", F.col("error").alias("outcome_error")
     )
+
+
+def batch_throughput(sidecars: DataFrame, files: DataFrame) -> DataFrame:
+    """Per ingestion batch: documents and their outcomes, listed bytes,
+    workbook tables and table rows, pages, and the span of writes.
+
+    Records are reduced per (batch, document) first: a replayed batch repeats
+    whole rows, so copies collapse, and a document counts once per batch.
+    Sizes come from each file's latest listing in ``files``.  The size table
+    has one row per file and grows with the inbox, so it is not replicated
+    for salting: a document re-ingested in many batches makes one hot
+    partition of the size join, which adaptive execution splits (skew join,
+    see ``quire.session``).  The per-batch totals are combinable aggregates.
+    """
+    per_doc = (
+        sidecars.groupBy("batch_id", "uri")
+        .agg(
+            F.min("written_at").alias("first_written"),
+            F.max("written_at").alias("last_written"),
+            F.max(F.struct("written_at", "status_json", "metadata_json")).alias("r"),
+        )
+        .select("batch_id", "uri", "first_written", "last_written", "r.status_json", "r.metadata_json")
+    )
+    per_doc = with_metadata(with_status(per_doc))
+    sizes = files.groupBy("uri").agg(F.max(F.struct("modified_at", "length")).getField("length").alias("length"))
+    sized = per_doc.join(sizes.withColumn("listed", F.lit(True)), "uri", "left")
+    tables = F.coalesce(F.col("md.tables"), F.array())
+    state = F.col("state")
+    return sized.groupBy("batch_id").agg(
+        F.min("first_written").alias("first_written"),
+        F.max("last_written").alias("last_written"),
+        F.count(F.lit(1)).alias("n_documents"),
+        F.count_if(state == "ok").alias("n_ok"),
+        F.count_if(state == "needs_intervention").alias("n_needs_intervention"),
+        F.count_if(state == "failed").alias("n_failed"),
+        F.count_if(state == IN_PROGRESS).alias("n_in_progress"),
+        F.count_if(F.col("md.kind") == KIND_DATASET).alias("n_workbooks"),
+        F.sum(F.size(tables)).cast("bigint").alias("n_tables"),
+        F.sum(F.aggregate(tables, F.lit(0).cast("bigint"), lambda acc, t: acc + F.coalesce(t["row_count"], F.lit(0)))).alias("n_table_rows"),
+        F.sum(F.col("md.num_pages").cast("bigint")).alias("n_pages"),
+        F.count_if(F.coalesce(F.col("listed"), F.lit(False))).alias("n_listed"),
+        F.sum("length").alias("n_bytes"),
+    )

@@ -363,6 +363,18 @@ class Recovery:
         )
 
 
+def table_lineage(rec: Recovery, titles: DataFrame) -> DataFrame:
+    """``(uri, table_name, sheet_idx, sheet, title, header_row, first_row,
+    last_row, n_rows, n_columns)`` per loaded table; rows are sheet rows.
+
+    Both sides hold one row per sheet, so the join spreads evenly.
+    """
+    return rec.outcomes.filter("loaded").join(titles.select(*SHEET_KEY, "title"), SHEET_KEY, "left").select(
+        "uri", "table_name", "sheet_idx", "sheet", "title", "header_row",
+        (F.col("header_row") + 1).alias("first_row"), (F.col("end_row") - 1).alias("last_row"),
+        "n_rows", F.col("width").alias("n_columns"),
+    )
+
 def failure_cause(header_row: Column, width: Column) -> Column:
     return (
         F.when(header_row.isNull(), F.lit("no_header"))

@@ -228,6 +228,43 @@ FROM lm
 """
 
 
+BATCH_THROUGHPUT_SQL = """
+WITH r AS (
+  SELECT *, min(written_at) OVER w AS first_written, max(written_at) OVER w AS last_written,
+         row_number() OVER (w ORDER BY written_at DESC NULLS LAST, status_json DESC NULLS LAST,
+                              metadata_json DESC NULLS LAST) AS rn
+  FROM sidecars WINDOW w AS (PARTITION BY batch_id, uri)),
+d AS (SELECT batch_id, uri, first_written, last_written, status_json, metadata_json FROM r WHERE rn = 1),
+j AS (
+  SELECT *, CASE WHEN json_valid(status_json) AND json_type(status_json) = 'OBJECT'
+                 THEN json_extract_string(status_json, '$.status') ELSE 'in_progress' END AS state,
+            CASE WHEN json_valid(metadata_json) AND json_type(metadata_json) = 'OBJECT' THEN metadata_json END AS m
+  FROM d),
+sizes AS (
+  SELECT uri, length FROM (
+    SELECT uri, length, row_number() OVER (PARTITION BY uri ORDER BY modified_at DESC NULLS LAST,
+                                                           length DESC NULLS LAST) AS rn
+    FROM inbox) WHERE rn = 1)
+SELECT j.batch_id, min(first_written) AS first_written, max(last_written) AS last_written,
+       count(*)::BIGINT AS n_documents,
+       count(*) FILTER (WHERE state = 'ok')::BIGINT AS n_ok,
+       count(*) FILTER (WHERE state = 'needs_intervention')::BIGINT AS n_needs_intervention,
+       count(*) FILTER (WHERE state = 'failed')::BIGINT AS n_failed,
+       count(*) FILTER (WHERE state = 'in_progress')::BIGINT AS n_in_progress,
+       count(*) FILTER (WHERE json_extract_string(m, '$.kind') = 'queryable_dataset')::BIGINT AS n_workbooks,
+       sum(CASE WHEN json_type(m, '$.tables') = 'ARRAY' THEN json_array_length(m, '$.tables') ELSE 0 END)::BIGINT
+         AS n_tables,
+       sum(CASE WHEN json_type(m, '$.tables') = 'ARRAY'
+                THEN coalesce(list_sum(json_extract(m, '$.tables[*].row_count')::BIGINT[]), 0) ELSE 0 END)::BIGINT
+         AS n_table_rows,
+       sum(json_extract(m, '$.num_pages')::BIGINT)::BIGINT AS n_pages,
+       count(s.uri)::BIGINT AS n_listed,
+       sum(s.length)::BIGINT AS n_bytes
+FROM j LEFT JOIN sizes s USING (uri)
+GROUP BY j.batch_id
+"""
+
+
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
@@ -327,3 +364,9 @@ def reingest_history(spark: SparkSession, root: str) -> DataFrame:
 
 def ledger_sidecar_drift(spark: SparkSession, root: str) -> DataFrame:
     return M.ledger_sidecar_drift(_t(spark, root, "ledger"), _t(spark, root, "sidecars"))
+
+
+def batch_throughput(spark: SparkSession, root: str) -> DataFrame:
+    """Work done by each ingestion batch, for sizing clusters from the manifest."""
+    files = _t(spark, root, "inbox").select("uri", "length", "modified_at")
+    return M.batch_throughput(_t(spark, root, "sidecars"), files)

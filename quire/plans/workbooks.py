@@ -105,8 +105,8 @@ SELECT type, count(*)::BIGINT AS n_columns, count(DISTINCT (uri, sheet_idx))::BI
 FROM typed GROUP BY type
 """
 
-SHEET_TITLES_SQL = f"""
-WITH ds AS (SELECT DISTINCT uri, sheet_idx, sheet FROM workbook_sheets WHERE regexp_full_match(sheet, '[0-9]+')),
+# Contents-page entries "Worksheet <n> - <title>": the last entry per sheet wins.
+_TITLE_ENTRIES = f"""
 contents AS (SELECT c.uri, c.row_idx, regexp_replace(c.value, '^{_WS}+|{_WS}+$', '', 'g') AS v
              FROM sheet_cells c JOIN (SELECT DISTINCT uri, sheet_idx FROM workbook_sheets WHERE sheet = 'Contents') s
                USING (uri, sheet_idx)
@@ -116,7 +116,11 @@ m AS (SELECT uri, row_idx,
              regexp_replace(regexp_extract(v, '^Worksheet{_WS}+([0-9]+){_WS}*[–-]{_WS}*([^\n]+)', 2),
                             '^{_WS}+|{_WS}+$', '', 'g') AS title
       FROM contents WHERE regexp_matches(v, '^Worksheet{_WS}+([0-9]+){_WS}*[–-]{_WS}*([^\n]+)')),
-best AS (SELECT uri, k, arg_max(title, row_idx) AS title FROM m GROUP BY ALL)
+best AS (SELECT uri, k, arg_max(title, row_idx) AS title FROM m GROUP BY ALL)"""
+
+SHEET_TITLES_SQL = """
+WITH ds AS (SELECT DISTINCT uri, sheet_idx, sheet FROM workbook_sheets WHERE regexp_full_match(sheet, '[0-9]+')),
+""" + _TITLE_ENTRIES + """
 SELECT ds.uri, ds.sheet, coalesce(b.title, 'Sheet ' || ds.sheet) AS title
 FROM ds LEFT JOIN best b ON b.uri = ds.uri AND b.k = ds.sheet
 """
@@ -226,6 +230,14 @@ ranked AS (
 SELECT uri, table_name, name, rank::INT AS rank, value, count FROM ranked WHERE rank <= 5
 """
 
+TABLE_LINEAGE_SQL = "WITH " + _BOUNDS + "," + _TITLE_ENTRIES + """
+SELECT o.uri, 'sheet_' || o.sheet AS table_name, o.sheet_idx, o.sheet, coalesce(b.title, 'Sheet ' || o.sheet) AS title,
+       o.header_row, o.header_row + 1 AS first_row, o.end_row - 1 AS last_row,
+       (o.end_row - o.header_row - 1)::BIGINT AS n_rows, o.width AS n_columns
+FROM outcome o LEFT JOIN best b ON b.uri = o.uri AND b.k = o.sheet
+WHERE o.loaded
+"""
+
 def load(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """The sheet list (deduplicated: a replayed listing repeats rows) and the cells."""
     sheets = read_table(spark, root, "workbook_sheets").dropDuplicates(["uri", "sheet_idx", "sheet", "error"])
@@ -343,6 +355,13 @@ def profile_tables(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def table_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """Where each loaded table came from: workbook, sheet, title, header row
+    and the first and last sheet rows of its data."""
+    rec = recovery(spark, root)
+    return tables.table_lineage(rec, tables.sheet_titles(rec.sheets, rec.cells))
+
+
 def profile_workbooks(spark: SparkSession, root: str) -> DataFrame:
     return workbook_records(recovery(spark, root)).select(
         "uri", "title", "mime_type", "kind", "background", "table_names", "failed_sheets"
