@@ -78,6 +78,8 @@ def test_hourly_counts_take_late_records_into_their_hour(spark, tmp_path):
     assert sorted(got.collect()) == sorted(want.collect())
     first_hour = [r for r in got.collect() if r.window_start == H]
     assert (first_hour[0].n_arrivals, first_hour[0].n_files) == (4, 3)
+    write_arrivals(src, "arrivals-0003.parquet", FIRST)  # the whole first file replayed
+    assert sorted(A.arrivals_per_hour(spark, src, root=root).collect()) == sorted(want.collect())
 
 
 def test_streamed_chunks_equal_batch_chunks_and_redrops_replace(spark, tmp_path):
