@@ -10,7 +10,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quire.llm import decontaminate, mixing, quality, simhash, token_files
+from quire.llm import (
+    decontaminate, language_model, licences, mixing, neighbours, page_text, quality, secrets, simhash, token_files,
+)
 from quire.sources.tables import read_table
 
 # The tokenizer file used for training data, below the folder TOKENIZER_DIR.
@@ -21,16 +23,42 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
+def article_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extract_pages(read_table(spark, folder, "pages"))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item found in a document."""
     return decontaminate.contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence wordings found in every document."""
+    return licences.find_licences(read_table(spark, folder, "documents"))
+
+
 def token_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files and list what they hold."""
     return token_files.tokenize_documents(read_table(spark, folder, "documents"), tokenizer_path())
 
 
+def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials found in every document, by place."""
+    return secrets.secret_digest(secrets.find_secrets(read_table(spark, folder, "documents")))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth one."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.search(vectors, vectors.filter("vec_id % 50 = 0"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a model that has not seen a seventh of them."""
+    return language_model.score_documents(read_table(spark, folder, "documents"))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, folder, "documents"))
