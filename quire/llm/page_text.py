@@ -20,11 +20,11 @@ NEVER_TEXT = frozenset(
 )
 # Words in class, id and role attributes that mark the rest of a page.
 AROUND_TEXT = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
-    "footer header login masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup "
-    "promo promoted related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar "
-    "widget".split()
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs consent cookie cookies footer header login "
+    "masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promoted related "
+    "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+COMMENTS = frozenset("comment comments disqus replies reply respond".split())
 # Elements that stand on lines of their own.
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dir div dl dt fieldset figcaption figure footer "
@@ -42,16 +42,23 @@ _SCOPES = frozenset("table ul ol dl select body article main section div".split(
 _NAME_WORDS = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
 
 
+def _around(attrs: list[tuple[str, str | None]]) -> int:
+    """2 if an element is named as holding comments, 1 if as other surroundings, else 0."""
+    names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+    words = {w.lower() for w in _NAME_WORDS.findall(names)}
+    return 2 if words & COMMENTS else int(bool(words & AROUND_TEXT) or any(k == "hidden" for k, _ in attrs))
+
+
 class _Page(HTMLParser):
     """A page's elements in the order in which they start, with their own texts.
 
-    Element ``k`` has a parent ``parent[k] < k`` and its subtree ends before
-    ``end[k]``, so sums over subtrees need one pass from the last to the first.
+    Element ``k`` has a parent ``parent[k] < k``, so sums over subtrees need
+    one pass from the last element to the first.
     """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.tags, self.parent, self.end, self.around = ["body"], [-1], [0], [False]
+        self.tags, self.parent, self.around = ["body"], [-1], [0]
         self.pieces: list[tuple[int, str | None]] = []
         self._open = [0]
 
@@ -69,11 +76,7 @@ class _Page(HTMLParser):
         node = len(self.tags)
         self.tags.append(tag)
         self.parent.append(self._open[-1])
-        self.end.append(0)
-        named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        self.around.append(
-            any(w.lower() in AROUND_TEXT for w in _NAME_WORDS.findall(named)) or any(k == "hidden" for k, _ in attrs)
-        )
+        self.around.append(_around(attrs) if attrs else 0)
         if tag in BLOCKS:
             self.pieces.append((node, None))
         elif tag in ("br", "td", "th"):
@@ -113,17 +116,18 @@ def _dropped(page: _Page) -> list[bool]:
     """Which elements belong to the surroundings.
 
     Names alone do not condemn an element that holds a heading of the first
-    level or an article: page containers are often named after what they
-    hold besides it.
+    level or the article: page containers are often named after what they
+    hold besides it.  Single comments may be articles too, and save nothing.
     """
     size = len(page.tags)
-    core = [tag == "h1" or tag in CORE and not around for tag, around in zip(page.tags, page.around)]
+    core = [2 if t == "h1" or t == "main" else int(t == "article" and not a) for t, a in zip(page.tags, page.around)]
     for k in range(size - 1, 0, -1):
-        core[page.parent[k]] |= core[k] and page.tags[k] not in NEVER_TEXT
+        if page.tags[k] not in NEVER_TEXT:
+            core[page.parent[k]] = max(core[page.parent[k]], core[k])
     drop = [False] * size
     for k in range(1, size):
-        named = page.around[k] or page.tags[k] == "header"
-        drop[k] = drop[page.parent[k]] or page.tags[k] in NEVER_TEXT or (named and not core[k])
+        named = max(page.around[k], int(page.tags[k] == "header"))
+        drop[k] = drop[page.parent[k]] or page.tags[k] in NEVER_TEXT or (named > 0 and core[k] < named)
     return drop
 
 

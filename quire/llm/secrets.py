@@ -35,7 +35,9 @@ ALPHABETS = (
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 )
 # Mean log-likelihood ratio for each character from which a string counts as random.
-THRESHOLD = 0.5
+THRESHOLD = 1.0
+# How common identifiers made of words are, against the words themselves.
+IDENTIFIERS = 0.1
 
 # Character classes of the models: every letter and digit by itself, other
 # characters of keys together, and the border of a string.
@@ -84,7 +86,8 @@ def labelled_pairs(docs: DataFrame, text_col: str = "text") -> DataFrame:
                     plain.append(text[at:start])
                     at = max(at, end)
                 plain.append(text[at:])
-                counts[0] += _pairs(" ".join(plain))
+                # Long strings with digits may be keys in a form of their own.
+                counts[0] += _pairs(CANDIDATE.sub(lambda m: " " if re.search(r"\d", m[0]) else m[0], " ".join(plain)))
         label, pair = np.nonzero(counts)
         yield {"random": label == 1, "pair": pair, "n": counts[label, pair]}
 
@@ -93,6 +96,19 @@ def labelled_pairs(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return found.groupBy("random", "pair").agg(F.sum("n").alias("n"))
 
 
+def _identifiers(words: np.ndarray) -> np.ndarray:
+    """Character pairs that the same words have in identifiers: in capitals,
+    joined by marks, or each with a capital letter and nothing between."""
+    lower, upper = slice(1, 27), slice(27, 53)
+    ends, starts = words[lower, 0], words[0, lower]
+    table = np.zeros_like(words)
+    table[upper, upper] = words[lower, lower]
+    table[lower, 63], table[63, lower], table[upper, 63], table[63, upper] = ends, starts, ends, starts
+    table[lower, upper] = np.outer(ends, starts) / max(starts.sum(), 1)
+    table[upper, lower] = words[lower, lower] * ends.sum() / max(words[lower, lower].sum(), 1)
+    return IDENTIFIERS * table
+
+
 def train(pairs: DataFrame) -> np.ndarray:
     """Log-likelihood ratio of random against ordinary for each character after each other one.
 
@@ -108,6 +124,7 @@ def train(pairs: DataFrame) -> np.ndarray:
     drawn = random.Random(11)
     for alphabet in ALPHABETS:
         counts[1] += _pairs(" ".join("".join(drawn.choices(alphabet, k=40)) for _ in range(2_500)))
+    counts[0] += _identifiers(counts[0].reshape(_SIZE, _SIZE)).ravel()
     logs = []
     for table in counts.reshape(2, _SIZE, _SIZE):
         table = table[1:, 1:]
