@@ -16,9 +16,11 @@ _WS = r"[\s\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{
 
 def py_strip(col: Column) -> Column:
     """Remove surrounding whitespace the way Python's ``str.strip()`` does."""
-    return F.regexp_replace(col, rf"^{_WS}+|{_WS}+\z", "")
+    # The look-behind starts each run of white space once, so long runs inside
+    # a text cost no more than their length.
+    return F.regexp_replace(col, rf"^{_WS}++|(?<!{_WS}){_WS}++\z", "")
 
 
 def is_blank(col: Column) -> Column:
     """True when the text is empty after stripping whitespace."""
-    return py_strip(col) == F.lit("")
+    return ~col.rlike(_WS.replace("[", "[^", 1))

@@ -71,7 +71,7 @@ def outcome_columns(st: Column, valid: Column) -> tuple[Column, Column]:
     reason = F.coalesce(st["reason"], st["status"])
     detail = st["detail"]
     error = F.when((detail.isNotNull()) & (detail != ""), F.concat(reason, F.lit(": "), detail)).otherwise(reason)
-    succeeded = valid & (st["status"] == "ok")
+    succeeded = F.coalesce(valid & (st["status"] == "ok"), F.lit(False))
     err = F.when(~valid, F.lit(NO_STATUS_ERROR)).when(succeeded, F.lit(None).cast("string")).otherwise(error)
     return succeeded, err
 

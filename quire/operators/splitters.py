@@ -27,6 +27,9 @@ Pieces
 
 from __future__ import annotations
 
+from collections import deque
+from itertools import groupby
+
 CHUNK_SIZE = 1000
 CHUNK_OVERLAP = 200
 SEPARATORS = ("\n\n", "\n", " ", "")
@@ -93,13 +96,10 @@ def split_sections(markdown: str) -> list[tuple[tuple[str | None, ...], str]]:
         current_path = tuple(levels)
     flush()
 
-    sections: list[tuple[tuple[str | None, ...], str]] = []
-    for path, text in paragraphs:
-        if sections and sections[-1][0] == path:
-            sections[-1] = (path, sections[-1][1] + "  \n" + text)
-        else:
-            sections.append((path, text))
-    return sections
+    return [
+        (path, "  \n".join(text for _, text in same))
+        for path, same in groupby(paragraphs, key=lambda paragraph: paragraph[0])
+    ]
 
 
 def _split_keep_start(text: str, separator: str) -> list[str]:
@@ -113,7 +113,7 @@ def _split_keep_start(text: str, separator: str) -> list[str]:
 def _pack(pieces: list[str], size: int, overlap: int) -> list[str]:
     """Greedy windows over a run of short pieces, overlapping by at most ``overlap``."""
     chunks: list[str] = []
-    window: list[str] = []
+    window: deque[str] = deque()
     total = 0
     for piece in pieces:
         n = len(piece)
@@ -123,8 +123,7 @@ def _pack(pieces: list[str], size: int, overlap: int) -> list[str]:
                 if text:
                     chunks.append(text)
                 while total > overlap or (total + n > size and total > 0):
-                    total -= len(window[0])
-                    window.pop(0)
+                    total -= len(window.popleft())
         window.append(piece)
         total += n
     text = "".join(window).strip()

@@ -22,6 +22,7 @@ from quire.operators.status import status_records
 from quire.plans.workbooks import workbook_records
 from quire.session import store_path
 from quire.sources.outputs import Outputs
+from quire.sources.store import new_batch
 from quire.sources.tables import read_table
 
 
@@ -171,12 +172,12 @@ def _archive_workbooks(spark: SparkSession, sheets: DataFrame, rec: X.Recovery,
 
 def ingest_workbooks(spark: SparkSession, root: str) -> DataFrame:
     """Recover, profile, publish and grade every workbook of the archive."""
-    outputs = Outputs(store_path(spark, "ingest_workbooks"))
+    outputs, batch_id = Outputs(store_path(spark, "ingest_workbooks")), new_batch()
     sheets = read_table(spark, root, "workbook_sheets").dropDuplicates(["uri", "sheet_idx", "sheet", "error"])
     cells = read_table(spark, root, "sheet_cells")
     rec = X.Recovery(sheets, cells)
-    graded, manifest = _archive_workbooks(spark, sheets, rec, None, outputs, 0)
-    outputs.manifest.write(manifest, graded.select("uri"), 0)
+    graded, manifest = _archive_workbooks(spark, sheets, rec, None, outputs, batch_id)
+    outputs.manifest.write(manifest, graded.select("uri"), batch_id)
     return graded.select(
         "uri", "status", "reason", "tables",
         F.coalesce("failed_sheets", F.array().cast("array<string>")).alias("failed_sheets"), "n_rows",
@@ -185,23 +186,23 @@ def ingest_workbooks(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_tables(spark: SparkSession, root: str) -> DataFrame:
     """Publish every recovered archive table and report what was published."""
-    outputs = Outputs(store_path(spark, "publish_tables"))
+    outputs, batch_id = Outputs(store_path(spark, "publish_tables")), new_batch()
     sheets = read_table(spark, root, "workbook_sheets").dropDuplicates(["uri", "sheet_idx", "sheet", "error"])
     rec = X.Recovery(sheets, read_table(spark, root, "sheet_cells"))
     titles = X.sheet_titles(rec.sheets, rec.cells)
     _publish(rec, titles, outputs, X.readable_workbooks(sheets).unionByName(
-        sheets.filter(F.col("error").isNotNull()).select("uri")).distinct(), 0)
-    return published_tables(spark, outputs)
+        sheets.filter(F.col("error").isNotNull()).select("uri")).distinct(), batch_id)
+    return published_tables(spark, outputs, batch_id)
 
 
-def published_tables(spark: SparkSession, outputs: Outputs) -> DataFrame:
-    """One row per published table, read back from the stores."""
-    cols = outputs.columns.read(spark)
+def published_tables(spark: SparkSession, outputs: Outputs, batch_id: int) -> DataFrame:
+    """One row per table that a batch published, read back from the stores."""
+    cols = outputs.columns.read_batch(spark, batch_id)
     per_table = cols.groupBy("uri", "table_name").agg(
         F.first("title").alias("table_comment"),
         F.sort_array(F.collect_list(F.struct("col_idx", "name", "original_name"))).alias("c"),
     )
-    rows = outputs.tables.read(spark).groupBy("uri", "table_name").agg(F.count_distinct("row").alias("n_rows"))
+    rows = outputs.tables.read_batch(spark, batch_id).groupBy("uri", "table_name").agg(F.count_distinct("row").alias("n_rows"))
     return per_table.join(rows, ["uri", "table_name"], "left").select(
         "uri", "table_name", "table_comment", F.col("c.name").alias("column_names"),
         F.col("c.original_name").alias("column_comments"), F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
@@ -235,9 +236,9 @@ def _ingest_prose(spark: SparkSession, files: DataFrame, outputs: Outputs, batch
 
 
 def ingest_prose(spark: SparkSession, root: str) -> DataFrame:
-    outputs = Outputs(store_path(spark, "ingest_prose"))
-    manifest, res = _ingest_prose(spark, prose_files(spark, root), outputs, 0)
-    outputs.manifest.write(manifest, res.select("uri"), 0)
+    outputs, batch_id = Outputs(store_path(spark, "ingest_prose")), new_batch()
+    manifest, res = _ingest_prose(spark, prose_files(spark, root), outputs, batch_id)
+    outputs.manifest.write(manifest, res.select("uri"), batch_id)
     return res.select("uri", "route", "status", "reason", "title", "num_pages", "n_chunks")
 
 
@@ -285,15 +286,15 @@ def run_batch(spark: SparkSession, files: DataFrame, outputs: Outputs, batch_id:
 
 
 def ingest_batch(spark: SparkSession, root: str) -> DataFrame:
-    outputs = Outputs(store_path(spark, "ingest_batch"))
-    return run_batch(spark, routed_files(spark, root), outputs, 0).checkpoint(eager=True)
+    outputs, batch_id = Outputs(store_path(spark, "ingest_batch")), new_batch()
+    return run_batch(spark, routed_files(spark, root), outputs, batch_id).checkpoint(eager=True)
 
 
 def write_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the inbox, then reload the manifest with a fixed schema."""
-    outputs = Outputs(store_path(spark, "write_manifest"))
-    run_batch(spark, routed_files(spark, root), outputs, 0).count()
-    rows = outputs.manifest.read(spark)
+    outputs, batch_id = Outputs(store_path(spark, "write_manifest")), new_batch()
+    run_batch(spark, routed_files(spark, root), outputs, batch_id).count()
+    rows = outputs.manifest.read_batch(spark, batch_id)
     st = F.from_json("status_json", "status string, reason string, detail string, mime_type string, "
                                     "detected_from string, failed_sheets array<string>")
     return rows.select("uri", "doc_name", st.alias("s"), F.col("metadata_json").isNotNull().alias("has_metadata")).select(

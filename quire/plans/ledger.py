@@ -14,7 +14,7 @@ from quire.functions.uri import CANONICAL_URI_SQL
 from quire.operators import ledger as L
 from quire.operators import manifest as M
 from quire.session import store_path
-from quire.sources.store import BatchStore
+from quire.sources.store import BatchStore, new_batch
 from quire.sources.tables import read_table
 
 ARCHIVE_CLOCK = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
@@ -289,8 +289,9 @@ def advance_ledger(spark: SparkSession, root: str, now: dt.datetime = ARCHIVE_CL
     return commit_snapshot(spark, advanced, "advance_ledger")
 
 
-def commit_snapshot(spark: SparkSession, ledger: DataFrame, name: str, batch_id: int = 0) -> DataFrame:
-    """Write a ledger snapshot as one commit and read it back."""
+def commit_snapshot(spark: SparkSession, ledger: DataFrame, name: str) -> DataFrame:
+    """Write a ledger snapshot as one commit and read it back; earlier snapshots stay readable."""
+    batch_id = new_batch()
     store = BatchStore(store_path(spark, name, "ledger"), ", ".join(
         ["id bigint", "uri string", "status string", "enqueued_at timestamp", "started_at timestamp",
          "finished_at timestamp", "error string"]), key="uri", order=["id"])
@@ -299,7 +300,7 @@ def commit_snapshot(spark: SparkSession, ledger: DataFrame, name: str, batch_id:
         store.write(ledger, ledger.select("uri"), batch_id)
     finally:
         ledger.unpersist()
-    return store.read(spark)
+    return store.read_batch(spark, batch_id)
 
 
 def list_ledger(spark: SparkSession, root: str, status: str | None = None, item_id: int | None = None) -> DataFrame:
@@ -334,12 +335,12 @@ def rebuild_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Latest record per document, stored with explicit nulls and read back."""
     manifest = M.rebuild_manifest(_t(spark, root, "sidecars"))
     store = BatchStore(store_path(spark, "rebuild_manifest"), manifest.schema, key="uri")
-    manifest = manifest.persist()
+    manifest, batch_id = manifest.persist(), new_batch()
     try:
-        store.write(manifest, manifest.select("uri"), 0)
+        store.write(manifest, manifest.select("uri"), batch_id)
     finally:
         manifest.unpersist()
-    return store.read(spark)
+    return store.read_batch(spark, batch_id)
 
 
 def list_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ from quire.operators import triage as T
 from quire.operators.status import status_records
 from quire.session import store_path
 from quire.sources.outputs import Outputs
+from quire.sources.store import new_batch
 from quire.sources.tables import read_table
 
 
@@ -47,18 +48,18 @@ def archive(spark: SparkSession, files: DataFrame, outputs: Outputs, batch_id: i
 def triage_inbox(spark: SparkSession, root: str) -> DataFrame:
     """Triage every inbox file; quarantined files get their raw bytes archived
     and a failed status written before anything else happens to them."""
-    outputs = Outputs(store_path(spark, "triage_inbox"))
+    outputs, batch_id = Outputs(store_path(spark, "triage_inbox")), new_batch()
     # The triaged rows carry no file bytes, so materialising them is cheap and
     # spares the archive, the statuses and the caller a second detection pass.
     t = triaged(spark, root).checkpoint(eager=True)
     quarantined = t.filter("quarantined")
     raw = _inbox(spark, root).join(quarantined.select("uri"), "uri", "left_semi")
-    archive(spark, raw.select("uri", "file_name", "modified_at", "content"), outputs, 0)
+    archive(spark, raw.select("uri", "file_name", "modified_at", "content"), outputs, batch_id)
     records = status_records(
         T.quarantine_unsupported(quarantined).withColumn("failed_sheets", F.lit(None).cast("array<string>")),
-        batch_id=0,
+        batch_id=batch_id,
     )
-    outputs.manifest.write(records, records.select("uri"), 0)
+    outputs.manifest.write(records, records.select("uri"), batch_id)
     return t
 
 
@@ -79,8 +80,11 @@ def duplicate_content_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archive_assets(spark: SparkSession, root: str) -> DataFrame:
-    """Raw copy of every inbox file, written before conversion and read back."""
-    outputs = Outputs(store_path(spark, "archive_assets"))
+    """Raw copy of every inbox file, written before conversion and read back.
+
+    The archive keeps what earlier runs stored of other files.
+    """
+    outputs, batch_id = Outputs(store_path(spark, "archive_assets")), new_batch()
     files = _inbox(spark, root).select("uri", "file_name", "modified_at", "content")
-    archive(spark, files, outputs, 0)
-    return outputs.assets.read(spark)
+    archive(spark, files, outputs, batch_id)
+    return outputs.assets.read_batch(spark, batch_id)

@@ -21,6 +21,7 @@ made by one task) are only sorted within partitions, without a shuffle.
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,11 @@ from pyspark.sql.types import StructType
 BATCH = "store_batch"
 
 
+def new_batch() -> int:
+    """A batch id later than those of all earlier runs: microseconds since 1970."""
+    return time.time_ns() // 1000
+
+
 def _schema(ddl: str | StructType) -> StructType:
     return ddl if isinstance(ddl, StructType) else StructType.fromDDL(ddl)
 
@@ -92,6 +98,14 @@ class BatchStore:
             commits = commits.filter(F.col(BATCH) < before)
         return commits.groupBy(self.key).agg(F.max(BATCH).alias(BATCH))
 
+    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows that one batch wrote.  They stay readable whatever later runs do."""
+        try:
+            data = spark.read.schema(self.schema).parquet(os.path.join(self.data_path, f"{BATCH}={batch_id}"))
+        except AnalysisException:
+            return spark.createDataFrame([], self.schema)
+        return data.select(*[f.name for f in self.schema.fields])
+
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """Rows of every key's latest committed batch (empty before any
         commit); with ``before``, the state as it was before that batch."""

@@ -59,7 +59,8 @@ def ingest_stream(spark: SparkSession, folder: str, inbox: DataFrame, ledger: Da
             todo = claimed.filter("claimed").select("uri")
             files = route_inbox(inbox.join(todo, "uri", "left_semi"), mime_allow)
             run_batch(spark, files, outputs, batch_id).count()
-            written = outputs.manifest.read(spark).join(todo, "uri", "left_semi")
+            # Only this batch counts: a file that is gone must not pass on an earlier status.
+            written = outputs.manifest.read_batch(spark, batch_id)
             closed = L.close_rows(
                 claimed, M.ingest_outcomes(written), F.col("claimed"), now, missing_error=MISSING_FILE_ERROR
             )
