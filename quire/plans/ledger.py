@@ -176,7 +176,7 @@ WHERE (l.status = 'success' AND NOT o.succeeded) OR (l.status = 'failed' AND o.s
 """
 
 # Latest record of each document with both JSON texts, when valid.
-_LATEST_BOTH = """
+LATEST_RECORDS_SQL = """
 latest AS (
   SELECT DISTINCT s.uri, s.doc_name, s.batch_id, s.status_json, s.metadata_json
   FROM sidecars s
@@ -189,7 +189,7 @@ lm AS (
   FROM latest
 )"""
 
-REBUILD_MANIFEST_SQL = "WITH " + _LATEST_BOTH + """
+REBUILD_MANIFEST_SQL = "WITH " + LATEST_RECORDS_SQL + """
 SELECT uri, doc_name, batch_id,
        CASE WHEN j IS NULL THEN 'in_progress' ELSE json_extract_string(j, '$.status') END AS state,
        json_extract_string(j, '$.status') AS status,
@@ -203,7 +203,7 @@ SELECT uri, doc_name, batch_id,
 FROM lm
 """
 
-METADATA_CATALOG_SQL = "WITH " + _LATEST_BOTH + """,
+METADATA_CATALOG_SQL = "WITH " + LATEST_RECORDS_SQL + """,
 tables AS (
   SELECT uri, unnest(json_extract(m, '$.tables[*]')) AS tbl FROM lm WHERE json_type(m, '$.tables') = 'ARRAY'),
 cols AS (
@@ -218,7 +218,7 @@ SELECT uri, json_extract_string(tbl, '$.table_name') AS table_name, json_extract
 FROM cols
 """
 
-DOCUMENT_DETAILS_SQL = "WITH " + _LATEST_BOTH + """
+DOCUMENT_DETAILS_SQL = "WITH " + LATEST_RECORDS_SQL + """
 SELECT uri, doc_name AS name, status_json, metadata_json,
        coalesce(json_extract_string(j, '$.status') = 'ok', false)
          AND coalesce(json_extract_string(m, '$.kind'), '') <> 'queryable_dataset' AS has_chunks,

@@ -24,6 +24,7 @@ SCHEMAS = {
         "uri string, doc_name string, batch_id bigint, written_at timestamp, "
         "status_json string, metadata_json string"
     ),
+    "chunk_store": "uri string, batch_id bigint, index int, headings array<string>, text string",
     "sql_requests": "request_id bigint, uri string, sql string, asked_at timestamp",
     "mime_allow": "mime_type string, family string",
 }
