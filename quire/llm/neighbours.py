@@ -30,8 +30,8 @@ ORDERS = 4
 BLOCK = 128
 PLANES = 24
 # Candidates that a query keeps on its walk, and steps at most.
-BEAM = 128
-STEPS = 8
+BEAM = 512
+STEPS = 12
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
