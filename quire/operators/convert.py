@@ -115,6 +115,32 @@ def _convert_fn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict(out, schema=_CONVERTED_ARROW)
 
 
+PAGES_SCHEMA = "uri string, page int, num_pages int, text string, error string"
+_PAGES_ARROW = pa.schema(
+    [("uri", pa.string()), ("page", pa.int32()), ("num_pages", pa.int32()), ("text", pa.string()), ("error", pa.string())]
+)
+
+
+def _pages_of(uri: str, data: bytes | None) -> list[tuple]:
+    try:
+        n_pages, pages, _ = pdf.read_pdf(data or b"")
+    except Exception as exc:
+        return [(uri, None, None, None, _error(exc))]
+    return [(uri, k, n_pages, "\n".join(lines), None) for k, lines in enumerate(pages, start=1)]
+
+
+def _pages_fn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for uri, data in zip(batch.column("uri").to_pylist(), batch.column("content")):
+            columns = zip(*_pages_of(uri, data.as_py()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _PAGES_ARROW)], schema=_PAGES_ARROW)
+
+
+def pdf_pages(files: DataFrame) -> DataFrame:
+    """``(uri, content)`` of PDFs -> one row per page, or one error row for an unreadable file."""
+    return files.select("uri", "content").mapInArrow(_pages_fn, PAGES_SCHEMA)
+
+
 def decode_text(content: Column) -> Column:
     """UTF-8 without a leading byte-order mark; ISO-8859-1 when not UTF-8."""
     as_utf8 = content.cast("string")

@@ -342,24 +342,26 @@ class Recovery:
             self._n_headers <= self.broadcast_rows
         ) else rows.join(self.loaded.select(*SHEET_KEY, "table_name"), SHEET_KEY)
 
-    def recovered(self) -> DataFrame:
+    def grid(self, columns: DataFrame, values: DataFrame) -> DataFrame:
         """Every cell of every loaded table, empty cells included.
 
+        ``columns`` describes each column, ``values`` each non-empty cell.
         Each data row meets its sheet's short column list and is exploded;
-        typed values then join by cell key, which spreads evenly.
+        values then join by cell key, which spreads evenly.
         """
-        cols = (
-            self.loaded_columns.groupBy(*SHEET_KEY)
-            .agg(F.sort_array(F.collect_list(F.struct("col_idx", "name", "original_name", "type"))).alias("cols"))
-        )
+        facts = [c for c in columns.columns if c not in SHEET_KEY]
+        cols = columns.groupBy(*SHEET_KEY).agg(F.collect_list(F.struct(*facts)).alias("cols"))
         rows = self.data_rows()
-        grid = self._meta_join(rows, cols, SHEET_KEY, self._n_headers).select(
-            "uri", "sheet_idx", "row_idx", "data_row", "table_name", F.explode("cols").alias("c")
-        ).select("uri", "sheet_idx", "row_idx", "data_row", "table_name", "c.*")
-        values = self.typed_cells.drop("data_row")
-        return grid.join(values, CELL_KEY, "left").select(
-            "uri", "table_name", F.col("data_row").alias("row"), "col_idx", "name", "original_name", "type",
-            "v_long", "v_double", "v_string",
+        cells = self._meta_join(rows, cols, SHEET_KEY, self._n_headers).select(
+            "uri", "sheet_idx", "row_idx", F.col("data_row").alias("row"), "table_name", F.explode("cols").alias("c")
+        ).select("uri", "sheet_idx", "row_idx", "row", "table_name", "c.*")
+        return cells.join(values, CELL_KEY, "left")
+
+    def recovered(self) -> DataFrame:
+        """Every cell of every loaded table with its column's name and type."""
+        columns = self.loaded_columns.select(*COLUMN_KEY, "name", "original_name", "type")
+        return self.grid(columns, self.typed_cells.drop("data_row")).select(
+            "uri", "table_name", "row", "col_idx", "name", "original_name", "type", "v_long", "v_double", "v_string",
         )
 
 
@@ -375,6 +377,7 @@ def table_lineage(rec: Recovery, titles: DataFrame) -> DataFrame:
         "n_rows", F.col("width").alias("n_columns"),
     )
 
+
 def failure_cause(header_row: Column, width: Column) -> Column:
     return (
         F.when(header_row.isNull(), F.lit("no_header"))

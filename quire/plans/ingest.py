@@ -78,6 +78,11 @@ def convert_pdf(spark: SparkSession, root: str) -> DataFrame:
     return _converted(files).select("uri", "num_pages", "n_lines", "markdown", "error")
 
 
+def read_office_pdfs(spark: SparkSession, root: str) -> DataFrame:
+    """The text of every page of the office PDFs, so that passages can be cited by page."""
+    return C.pdf_pages(spread(read_table(spark, root, "office_pdfs").select("uri", "content"), "uri"))
+
+
 def text_status(spark: SparkSession, root: str) -> DataFrame:
     return converted(spark, root).select("uri", "route", "status", "reason", "detail")
 

@@ -45,26 +45,34 @@ def archive(spark: SparkSession, files: DataFrame, outputs: Outputs, batch_id: i
     outputs.assets.write(files, files.select("uri"), batch_id)
 
 
+def _quarantine(spark: SparkSession, root: str, quarantined: DataFrame, outputs: Outputs, batch_id: int) -> None:
+    """Archive the raw bytes of unsupported files and write their failed statuses."""
+    files = _inbox(spark, root).select("uri", "file_name", "modified_at", "content")
+    # Routing again costs less than a shuffle of the file bytes to join them.
+    routed = T.route_documents(T.detect_mime(files), read_table(spark, root, "mime_allow"))
+    archive(spark, routed.filter("route = 'unsupported'").drop("route"), outputs, batch_id)
+    records = status_records(
+        quarantined.withColumn("failed_sheets", F.lit(None).cast("array<string>")), batch_id=batch_id
+    )
+    outputs.manifest.write(records, records.select("uri"), batch_id)
+
+
 def triage_inbox(spark: SparkSession, root: str) -> DataFrame:
     """Triage every inbox file; quarantined files get their raw bytes archived
     and a failed status written before anything else happens to them."""
     outputs, batch_id = Outputs(store_path(spark, "triage_inbox")), new_batch()
-    # The triaged rows carry no file bytes, so materialising them is cheap and
-    # spares the archive, the statuses and the caller a second detection pass.
+    # The triaged rows carry no file bytes, so materialising them is cheap.
     t = triaged(spark, root).checkpoint(eager=True)
-    quarantined = t.filter("quarantined")
-    raw = _inbox(spark, root).join(quarantined.select("uri"), "uri", "left_semi")
-    archive(spark, raw.select("uri", "file_name", "modified_at", "content"), outputs, batch_id)
-    records = status_records(
-        T.quarantine_unsupported(quarantined).withColumn("failed_sheets", F.lit(None).cast("array<string>")),
-        batch_id=batch_id,
-    )
-    outputs.manifest.write(records, records.select("uri"), batch_id)
+    _quarantine(spark, root, T.quarantine_unsupported(t), outputs, batch_id)
     return t
 
 
 def quarantine_unsupported(spark: SparkSession, root: str) -> DataFrame:
-    return T.quarantine_unsupported(triaged(spark, root))
+    """Quarantine every file of an unsupported type: archive its bytes, record its failed status."""
+    outputs, batch_id = Outputs(store_path(spark, "quarantine_unsupported")), new_batch()
+    quarantined = T.quarantine_unsupported(triaged(spark, root)).checkpoint(eager=True)
+    _quarantine(spark, root, quarantined, outputs, batch_id)
+    return quarantined
 
 
 def mime_mismatch_report(spark: SparkSession, root: str) -> DataFrame:

@@ -141,7 +141,7 @@ FROM ok
 # Column names, types and typed values of loaded tables, as SQL: names are
 # slugs of the header cells (repeats numbered, remaining clashes suffixed with
 # the column index); types follow the number grammar over stripped values.
-_COLUMNS = _BOUNDS + f""",
+RECOVERED_COLUMNS_SQL = _BOUNDS + f""",
 named0 AS (
   SELECT h.uri, h.sheet_idx, h.col_idx, c.value AS original_name,
          trim(regexp_replace(lower(regexp_replace(c.value, '^{_WS}+|{_WS}+$', '', 'g')), '[^a-z0-9]+', '_', 'g'), '_')
@@ -185,20 +185,20 @@ cast_vals AS (
 tbl AS (SELECT uri, sheet_idx, sheet, 'sheet_' || sheet AS table_name, end_row - header_row - 1 AS n_rows
         FROM outcome WHERE loaded)"""
 
-COLUMN_NAMES_SQL = "WITH " + _COLUMNS + """
+COLUMN_NAMES_SQL = "WITH " + RECOVERED_COLUMNS_SQL + """
 SELECT n.uri, ds.sheet, n.col_idx, n.original_name, n.name FROM named n JOIN ds USING (uri, sheet_idx)
 """
 
-COLUMN_TYPES_SQL = "WITH " + _COLUMNS + """
+COLUMN_TYPES_SQL = "WITH " + RECOVERED_COLUMNS_SQL + """
 SELECT t.uri, ds.sheet, t.col_idx, t.name, t.type FROM typed t JOIN ds USING (uri, sheet_idx)
 """
 
-CAST_CELLS_SQL = "WITH " + _COLUMNS + """
+CAST_CELLS_SQL = "WITH " + RECOVERED_COLUMNS_SQL + """
 SELECT c.uri, ds.sheet, c.data_row, c.col_idx, c.v_long, c.v_double, c.v_string
 FROM cast_vals c JOIN ds USING (uri, sheet_idx)
 """
 
-NUMERIC_PROFILE_SQL = "WITH " + _COLUMNS + """
+NUMERIC_PROFILE_SQL = "WITH " + RECOVERED_COLUMNS_SQL + """
 SELECT t.uri, b.table_name, t.name, t.type, (b.n_rows - count(c.col_idx))::BIGINT AS null_count,
        min(c.v_long) AS min_long, max(c.v_long) AS max_long,
        min(c.v_double) AS min_double, max(c.v_double) AS max_double,
@@ -209,7 +209,7 @@ WHERE t.type IN ('BIGINT', 'DOUBLE')
 GROUP BY t.uri, t.sheet_idx, t.col_idx, b.table_name, t.name, t.type, b.n_rows
 """
 
-TEXT_PROFILE_SQL = "WITH " + _COLUMNS + """
+TEXT_PROFILE_SQL = "WITH " + RECOVERED_COLUMNS_SQL + """
 SELECT t.uri, b.table_name, t.name, (b.n_rows - count(c.v_string))::BIGINT AS null_count,
        count(DISTINCT c.v_string)::BIGINT AS distinct_count
 FROM typed t JOIN tbl b USING (uri, sheet_idx)
@@ -218,7 +218,7 @@ WHERE t.type = 'VARCHAR'
 GROUP BY t.uri, t.sheet_idx, t.col_idx, b.table_name, t.name, b.n_rows
 """
 
-TOP_VALUES_SQL = "WITH " + _COLUMNS + """,
+TOP_VALUES_SQL = "WITH " + RECOVERED_COLUMNS_SQL + """,
 counted AS (
   SELECT t.uri, b.table_name, t.name, c.v_string AS value, count(*)::BIGINT AS count
   FROM typed t JOIN tbl b USING (uri, sheet_idx)

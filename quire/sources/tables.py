@@ -26,6 +26,9 @@ SCHEMAS = {
     ),
     "chunk_store": "uri string, batch_id bigint, index int, headings array<string>, text string",
     "sql_requests": "request_id bigint, uri string, sql string, asked_at timestamp",
+    "questions": "question_id bigint, question string, asked_at timestamp",
+    "office_pdfs": "uri string, file_name string, content binary",
+    "report_cells": "uri string, sheet_idx int, sheet string, row_idx bigint, col_idx int, value string",
     "mime_allow": "mime_type string, family string",
 }
 
