@@ -11,7 +11,7 @@ row per sheet, so empty sheets survive.
 from __future__ import annotations
 
 import traceback
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -45,7 +45,9 @@ TEXT_TYPES = ("text/plain", "text/markdown", "message/rfc822")
 HTML_TYPES = ("text/html",)
 CSV_TYPES = ("text/csv",)
 OFFICE_TYPES = (T.DOCX, T.ODT, T.DOC)
+# A converted batch leaves the task at this many rows or characters.
 _OUT_ROWS = 2048
+_OUT_CHARS = 1 << 26
 
 # Converter names recorded in document metadata.
 CONVERTER_TEXT = "text"
@@ -98,21 +100,25 @@ def _convert_one(mime: str, data: bytes) -> dict:
     return row
 
 
-def _convert_fn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = _CONVERTED_ARROW.names
-    out: dict[str, list] = {n: [] for n in names}
-    for batch in batches:
-        cols = [batch.column(c).to_pylist() for c in ("uri", "mime_type", "content")]
-        for uri, mime, data in zip(*cols):
-            row = _convert_one(mime, data or b"")
-            out["uri"].append(uri)
-            for k in names[1:]:
-                out[k].append(row[k])
-            if len(out["uri"]) >= _OUT_ROWS:
-                yield pa.RecordBatch.from_pydict(out, schema=_CONVERTED_ARROW)
-                out = {n: [] for n in names}
-    if out["uri"]:
-        yield pa.RecordBatch.from_pydict(out, schema=_CONVERTED_ARROW)
+def _converter(keep: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task function that converts files and passes on their ``keep`` columns."""
+    schema = pa.schema([*_CONVERTED_ARROW, *((c, pa.string()) for c in keep)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out, chars = [], 0
+        for batch in batches:
+            facts = batch.select(list(dict.fromkeys(["uri", "mime_type", *keep]))).to_pylist()
+            for file, content in zip(facts, batch.column("content")):
+                row = file | _convert_one(file["mime_type"], content.as_py() or b"")
+                out.append(row)
+                chars += len(row["markdown"] or "")
+                if len(out) >= _OUT_ROWS or chars >= _OUT_CHARS:
+                    yield pa.RecordBatch.from_pylist(out, schema=schema)
+                    out, chars = [], 0
+        if out:
+            yield pa.RecordBatch.from_pylist(out, schema=schema)
+
+    return run
 
 
 PAGES_SCHEMA = "uri string, page int, num_pages int, text string, error string"
@@ -149,8 +155,13 @@ def decode_text(content: Column) -> Column:
     )
 
 
-def convert(files: DataFrame) -> DataFrame:
-    """``(uri, mime_type, content)`` of prose files -> ``CONVERTED_SCHEMA`` rows."""
+def convert(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """``(uri, mime_type, content)`` of prose files -> ``CONVERTED_SCHEMA`` rows.
+
+    Text columns of ``files`` named in ``keep`` come along, so that converted
+    text never has to be joined with them.
+    """
+    keep = keep or []
     plain = files.filter(F.col("mime_type").isin(*TEXT_TYPES)).select(
         "uri",
         decode_text(F.col("content")).alias("markdown"),
@@ -161,9 +172,12 @@ def convert(files: DataFrame) -> DataFrame:
         F.lit(None).cast("int").alias("n_records"),
         F.lit(CONVERTER_TEXT).alias("converter"),
         F.lit(None).cast("string").alias("error"),
+        *keep,
     )
-    rich = files.filter(~F.col("mime_type").isin(*TEXT_TYPES)).select("uri", "mime_type", "content")
-    return plain.unionByName(rich.mapInArrow(_convert_fn, CONVERTED_SCHEMA))
+    rich = files.filter(~F.col("mime_type").isin(*TEXT_TYPES)).select(
+        *dict.fromkeys(["uri", "mime_type", "content", *keep]))
+    schema = ", ".join([CONVERTED_SCHEMA, *(f"{c} string" for c in keep)])
+    return plain.unionByName(rich.mapInArrow(_converter(keep), schema))
 
 
 def text_status(converted: DataFrame) -> DataFrame:

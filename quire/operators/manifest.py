@@ -38,8 +38,15 @@ KIND_DATASET = "queryable_dataset"
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text parses as a JSON object."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the whole text is one JSON object.
+
+    The JSON functions stop reading after the first value.  Inside an array
+    and inside an object, text after it shows: as another element, or as an
+    error.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    closed = F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}"))).isNotNull()
+    return F.json_object_keys(text).isNotNull() & F.coalesce(alone, F.lit(False)) & closed
 
 
 def latest_records(sidecars: DataFrame) -> DataFrame:
@@ -66,10 +73,9 @@ def with_metadata(records: DataFrame) -> DataFrame:
     return records.withColumn("md", F.when(valid, F.from_json("metadata_json", METADATA_SCHEMA)))
 
 
-def outcome_columns(st: Column, valid: Column) -> tuple[Column, Column]:
-    """``(succeeded, error)`` from a parsed status."""
+def outcome_columns(st: Column, valid: Column, detail: Column) -> tuple[Column, Column]:
+    """``(succeeded, error)`` from a parsed status and its detail text."""
     reason = F.coalesce(st["reason"], st["status"])
-    detail = st["detail"]
     error = F.when((detail.isNotNull()) & (detail != ""), F.concat(reason, F.lit(": "), detail)).otherwise(reason)
     succeeded = F.coalesce(valid & (st["status"] == "ok"), F.lit(False))
     err = F.when(~valid, F.lit(NO_STATUS_ERROR)).when(succeeded, F.lit(None).cast("string")).otherwise(error)
@@ -79,7 +85,10 @@ def outcome_columns(st: Column, valid: Column) -> tuple[Column, Column]:
 def ingest_outcomes(sidecars: DataFrame) -> DataFrame:
     """``(uri, succeeded, error)`` from each document's latest status."""
     recs = with_status(latest_records(sidecars))
-    succeeded, error = outcome_columns(F.col("st"), F.col("st").isNotNull())
+    # A detail that is a number, list or object is not a message.
+    kind = F.schema_of_variant(F.from_json("status_json", "detail variant")["detail"])
+    detail = F.when(F.col("st").isNotNull(), F.when(kind == "STRING", F.col("st.detail")))
+    succeeded, error = outcome_columns(F.col("st"), F.col("st").isNotNull(), detail)
     return recs.select("uri", succeeded.alias("succeeded"), error.alias("error"))
 
 

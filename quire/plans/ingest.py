@@ -35,14 +35,12 @@ def route_inbox(inbox: DataFrame, mime_allow: DataFrame) -> DataFrame:
 
 def routed_files(spark: SparkSession, root: str) -> DataFrame:
     """Every inbox file with its bytes, detected type, route and stem."""
-    return route_inbox(read_table(spark, root, "inbox"), read_table(spark, root, "mime_allow"))
+    return route_inbox(spread(read_table(spark, root, "inbox"), "uri"), read_table(spark, root, "mime_allow"))
 
 
 def _converted(files: DataFrame) -> DataFrame:
     """Convert prose files; keeps route, mime_type, doc_name and file_name."""
-    meta = files.select("uri", "route", "mime_type", "doc_name", "file_name")
-    conv = C.convert(spread(files.select("uri", "mime_type", "content"), "uri"))
-    return C.text_status(conv.join(meta, "uri"))
+    return C.text_status(C.convert(files, keep=["route", "mime_type", "doc_name", "file_name"]))
 
 
 def prose_files(spark: SparkSession, root: str) -> DataFrame:
@@ -109,7 +107,7 @@ def document_metadata(spark: SparkSession, root: str) -> DataFrame:
 
 def decoded_workbooks(spark: SparkSession, root: str) -> DataFrame:
     files = routed_files(spark, root).filter(F.col("route") == "xlsx")
-    return C.decode_workbooks(spread(files.select("uri", "content"), "uri"))
+    return C.decode_workbooks(files)
 
 
 def list_sheets(spark: SparkSession, root: str) -> DataFrame:
@@ -253,17 +251,20 @@ def ingest_prose(spark: SparkSession, root: str) -> DataFrame:
 def run_batch(spark: SparkSession, files: DataFrame, outputs: Outputs, batch_id: int) -> DataFrame:
     """Ingest routed ``files`` as one batch; one outcome row per file.
 
-    Order: raw bytes are archived first; then prose is converted and chunked,
-    workbooks are decoded, recovered and published, unsupported files are
-    quarantined; every file gets exactly one status in the manifest.
+    Order: raw bytes are archived first, with their types and routes, and
+    everything after reads the archived copies, so types are detected once;
+    then prose is converted and chunked, workbooks are decoded, recovered and
+    published, unsupported files are quarantined; every file gets exactly one
+    status in the manifest.
     """
-    routes = files.select("uri", "file_name", "doc_name", "mime_type", "from_content", "route").checkpoint(eager=True)
-    outputs.assets.write(files.select("uri", "file_name", "modified_at", "content"), routes.select("uri"), batch_id)
+    outputs.assets.write(files, None, batch_id)
+    archived = outputs.assets.read_batch(spark, batch_id).withColumn("doc_name", C.doc_name_of(F.col("file_name")))
+    routes, files = archived.drop("content", "modified_at"), spread(archived, "uri")
 
     prose_manifest, prose = _ingest_prose(spark, files.filter(F.col("route").isin("pdf", "text")), outputs, batch_id)
 
     wb_files = files.filter(F.col("route") == "xlsx")
-    decoded = C.decode_workbooks(spread(wb_files.select("uri", "content"), "uri")).checkpoint(eager=True)
+    decoded = C.decode_workbooks(wb_files).checkpoint(eager=True)
     sheets = C.sheets_of(decoded)
     rec = X.Recovery(sheets, C.cells_of(decoded))
     graded, wb_manifest = _archive_workbooks(spark, sheets, rec, routes.select("uri", "file_name"), outputs, batch_id)

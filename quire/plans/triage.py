@@ -41,8 +41,9 @@ def route_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archive(spark: SparkSession, files: DataFrame, outputs: Outputs, batch_id: int) -> None:
-    """Keep raw copies of ``files`` (uri, file_name, modified_at, content)."""
-    outputs.assets.write(files, files.select("uri"), batch_id)
+    """Keep raw copies of ``files`` (uri, file_name, modified_at, content, and the type and route if known)."""
+    unknown = {f.name: F.lit(None).cast(f.dataType) for f in outputs.assets.schema if f.name not in files.columns}
+    outputs.assets.write(files.withColumns(unknown) if unknown else files, None, batch_id)
 
 
 def _quarantine(spark: SparkSession, root: str, quarantined: DataFrame, outputs: Outputs, batch_id: int) -> None:
@@ -50,7 +51,7 @@ def _quarantine(spark: SparkSession, root: str, quarantined: DataFrame, outputs:
     files = _inbox(spark, root).select("uri", "file_name", "modified_at", "content")
     # Routing again costs less than a shuffle of the file bytes to join them.
     routed = T.route_documents(T.detect_mime(files), read_table(spark, root, "mime_allow"))
-    archive(spark, routed.filter("route = 'unsupported'").drop("route"), outputs, batch_id)
+    archive(spark, routed.filter("route = 'unsupported'"), outputs, batch_id)
     records = status_records(
         quarantined.withColumn("failed_sheets", F.lit(None).cast("array<string>")), batch_id=batch_id
     )
@@ -95,4 +96,4 @@ def archive_assets(spark: SparkSession, root: str) -> DataFrame:
     outputs, batch_id = Outputs(store_path(spark, "archive_assets")), new_batch()
     files = _inbox(spark, root).select("uri", "file_name", "modified_at", "content")
     archive(spark, files, outputs, batch_id)
-    return outputs.assets.read_batch(spark, batch_id)
+    return outputs.assets.read_batch(spark, batch_id).select("uri", "file_name", "modified_at", "content")

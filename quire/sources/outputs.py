@@ -2,7 +2,8 @@
 
     chunks     uri, index, headings, text              (per document, index order)
     manifest   uri, doc_name, batch_id, written_at, status_json, metadata_json
-    assets     uri, file_name, modified_at, content    (raw bytes, before conversion)
+    assets     uri, file_name, modified_at, content,   (raw bytes, before conversion;
+               mime_type, from_content, route           the rest is null where it was not detected)
     tables     uri, table_name, row, col_idx, v_long, v_double, v_string
     columns    uri, table_name, title, col_idx, name, original_name, type
 
@@ -23,7 +24,10 @@ MANIFEST = (
     "uri string, doc_name string, batch_id bigint, written_at timestamp, "
     "status_json string, metadata_json string"
 )
-ASSETS = "uri string, file_name string, modified_at timestamp, content binary"
+ASSETS = (
+    "uri string, file_name string, modified_at timestamp, content binary, "
+    "mime_type string, from_content boolean, route string"
+)
 TABLE_CELLS = (
     "uri string, table_name string, row bigint, col_idx int, v_long bigint, v_double double, v_string string"
 )
@@ -41,6 +45,7 @@ class Outputs:
         # one row, so neither store needs a shuffle to keep keys together.
         self.chunks = BatchStore(os.path.join(root, "chunks"), CHUNKS, order=["uri", "index"], cluster=False)
         self.manifest = BatchStore(os.path.join(root, "manifest"), MANIFEST)
-        self.assets = BatchStore(os.path.join(root, "assets"), ASSETS, cluster=False)
+        # Sorted by route, so that reading one route skips the bytes of the others.
+        self.assets = BatchStore(os.path.join(root, "assets"), ASSETS, order=["route", "uri"], cluster=False)
         self.tables = BatchStore(os.path.join(root, "tables"), TABLE_CELLS, order=["uri", "table_name", "row", "col_idx"])
         self.columns = BatchStore(os.path.join(root, "columns"), TABLE_COLUMNS, order=["uri", "table_name", "col_idx"])

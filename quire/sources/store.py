@@ -62,11 +62,12 @@ class BatchStore:
     def commits_path(self) -> str:
         return os.path.join(self.root, "commits")
 
-    def write(self, rows: DataFrame, keys: DataFrame, batch_id: int, partitions: int | None = None) -> None:
+    def write(self, rows: DataFrame, keys: DataFrame | None, batch_id: int, partitions: int | None = None) -> None:
         """Write ``rows`` as batch ``batch_id`` and commit every key in ``keys``.
 
         ``keys`` lists every key the batch processed, including keys that
-        produced no rows, so their older rows disappear from reads.
+        produced no rows, so their older rows disappear from reads.  None
+        stands for the keys of ``rows``, read back from what was written.
         """
         cols = [f.name for f in self.schema.fields]
         data = rows.select(*cols)
@@ -78,6 +79,8 @@ class BatchStore:
             .write.mode("overwrite")
             .parquet(os.path.join(self.data_path, f"{BATCH}={batch_id}"))
         )
+        if keys is None:
+            keys = self.read_batch(rows.sparkSession, batch_id)
         (
             keys.select(self.key)
             .distinct()
@@ -98,6 +101,13 @@ class BatchStore:
             commits = commits.filter(F.col(BATCH) < before)
         return commits.groupBy(self.key).agg(F.max(BATCH).alias(BATCH))
 
+    def last_batch(self, spark: SparkSession) -> int:
+        """The latest committed batch id, or 0 before any commit."""
+        try:
+            return self.latest(spark).agg(F.max(BATCH)).first()[0] or 0
+        except AnalysisException:
+            return 0
+
     def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """The rows that one batch wrote.  They stay readable whatever later runs do."""
         try:

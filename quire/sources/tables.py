@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Schemas of the stored tables, as DDL.
 SCHEMAS = {
     "inbox": "uri string, file_name string, length bigint, modified_at timestamp, content binary",
+    "inbox_later": "uri string, file_name string, length bigint, modified_at timestamp, content binary",
     "workbook_sheets": "uri string, sheet_idx int, sheet string, error string",
     "sheet_cells": "uri string, sheet_idx int, sheet string, row_idx bigint, col_idx int, value string",
     "arrivals": "poll_id bigint, uri string, seen_at timestamp",
