@@ -16,6 +16,8 @@ from quire.operators.tables import COLUMN_KEY, SHEET_KEY, Recovery, workbook_mim
 from quire.functions.uri import stem, uri_file_name
 
 TOP_K = 5
+# Values that the sketch of a column's frequent values tracks.
+SKETCH_ITEMS = 10_000
 CARD_TOP_VALUES = 3
 KIND_DATASET = "queryable_dataset"
 
@@ -102,9 +104,21 @@ def top_values(rec: Recovery) -> DataFrame:
 
 
 def top_values_approx(rec: Recovery) -> DataFrame:
-    """Top values with counts; the counts come from the same map-side
-    combined aggregation and are exact, which meets any error bound."""
-    return top_values(rec).withColumnRenamed("count", "approx_count")
+    """Top values from one frequent-items sketch per column.
+
+    A sketch tracks ``SKETCH_ITEMS`` values, so what is shuffled grows with
+    the columns, not with their distinct values.  Counts are exact up to
+    about three quarters as many distinct values, and beyond that off by
+    0.03% of the column's values at most; values no more frequent than that
+    may be missing.
+    """
+    top = F.expr(f"approx_top_k(v_string, {TOP_K}, {SKETCH_ITEMS})")
+    found = _values(rec).filter(F.col("v_string").isNotNull()).groupBy(*COLUMN_KEY).agg(top.alias("top"))
+    ranked = F.array_sort(F.transform("top", lambda t: F.struct((-t["count"]).alias("less"), t["item"].alias("value"))))
+    cols = rec.loaded_columns.filter(F.col("type") == "VARCHAR").select(*COLUMN_KEY, "table_name", "name")
+    return found.join(cols, COLUMN_KEY).select("uri", "table_name", "name", F.posexplode(ranked).alias("pos", "t")).select(
+        "uri", "table_name", "name", (F.col("pos") + 1).alias("rank"), "t.value", (-F.col("t.less")).alias("approx_count")
+    )
 
 
 def column_type_census(rec: Recovery) -> DataFrame:

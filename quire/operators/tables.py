@@ -338,9 +338,7 @@ class Recovery:
         never by generating a sheet's row range in one task.
         """
         rows = self.extracted.select("uri", "sheet_idx", "row_idx", "data_row").distinct()
-        return rows.join(F.broadcast(self.loaded.select(*SHEET_KEY, "table_name")), SHEET_KEY) if (
-            self._n_headers <= self.broadcast_rows
-        ) else rows.join(self.loaded.select(*SHEET_KEY, "table_name"), SHEET_KEY)
+        return self._meta_join(rows, self.loaded.select(*SHEET_KEY, "table_name"), SHEET_KEY, self._n_headers)
 
     def grid(self, columns: DataFrame, values: DataFrame) -> DataFrame:
         """Every cell of every loaded table, empty cells included.
@@ -352,7 +350,9 @@ class Recovery:
         facts = [c for c in columns.columns if c not in SHEET_KEY]
         cols = columns.groupBy(*SHEET_KEY).agg(F.collect_list(F.struct(*facts)).alias("cols"))
         rows = self.data_rows()
-        cells = self._meta_join(rows, cols, SHEET_KEY, self._n_headers).select(
+        # The lists hold one entry per column, so it is the columns that must be few.
+        self.types
+        cells = self._meta_join(rows, cols, SHEET_KEY, self._n_catalog).select(
             "uri", "sheet_idx", "row_idx", F.col("data_row").alias("row"), "table_name", F.explode("cols").alias("c")
         ).select("uri", "sheet_idx", "row_idx", "row", "table_name", "c.*")
         return cells.join(values, CELL_KEY, "left")
