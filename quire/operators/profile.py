@@ -108,9 +108,8 @@ def top_values_approx(rec: Recovery) -> DataFrame:
 
     A sketch tracks ``SKETCH_ITEMS`` values, so what is shuffled grows with
     the columns, not with their distinct values.  Counts are exact up to
-    about three quarters as many distinct values, and beyond that off by
-    0.03% of the column's values at most; values no more frequent than that
-    may be missing.
+    that many distinct values, and beyond it off by 0.03% of the column's
+    values at most; values no more frequent than that may be missing.
     """
     top = F.expr(f"approx_top_k(v_string, {TOP_K}, {SKETCH_ITEMS})")
     found = _values(rec).filter(F.col("v_string").isNotNull()).groupBy(*COLUMN_KEY).agg(top.alias("top"))
