@@ -23,10 +23,15 @@ from quire.llm.token_files import tokenize_documents
 from quire.sources.tables import read_table
 
 
+# A number of its own for each row: ids may be missing, or shared by different texts.
+ROW = "_row"
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects, and number the rows that stay."""
     graded = grade_documents(docs, read_table(spark, sf_dir, "labels"))
-    return graded.filter("grade.keep").select(*_columns(docs))
+    columns = [c for c in docs.columns if c != ROW]
+    return graded.filter("grade.keep").select(*_columns(columns), F.monotonically_increasing_id().alias(ROW))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,18 +45,25 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     if repeated.isEmpty():
         return kept
     merged = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return without_ids(kept, repeated).unionByName(merged).select(*_columns(docs))
+    return without_ids(kept, repeated).unionByName(merged).select(*_columns(docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    leaks = Scratch(spark, "leaks").table(contaminated(docs, read_table(spark, sf_dir, "benchmark")), "leaks")
-    return without_ids(docs, leaks.select("doc_id")).select(*_columns(docs))
+    rows = _numbered(spark, docs)
+    leaks = contaminated(rows, read_table(spark, sf_dir, "benchmark"), id_col=ROW)
+    leaks = Scratch(spark, "leaks").table(leaks, "leaks")
+    return without_ids(rows, leaks.select("doc_id"), ROW).select(*_columns(docs.columns))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin sources to their target weights, and shuffle."""
-    return mix_sources(docs).select(*_columns(docs))
+    """Repeat or thin sources to their target weights, and shuffle.
+
+    Rows without an id are drawn by their texts, not all alike.
+    """
+    columns = [c for c in docs.columns if c != ROW]
+    drawn_by = F.coalesce(F.col("doc_id"), F.xxhash64("text"))
+    return mix_sources(docs.withColumn(ROW, drawn_by), id_col=ROW).select(*_columns(columns))
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,8 +71,15 @@ def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return tokenize_documents(docs, jobs.tokenizer_path())
 
 
-def _columns(docs: DataFrame) -> list:
-    return [F.col(f"`{c}`") for c in docs.columns]
+def _columns(names: list[str]) -> list:
+    return [F.col(f"`{c}`") for c in names]
+
+
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with row numbers, which are written so that every later read finds the same."""
+    if ROW in docs.columns:
+        return docs
+    return Scratch(spark, "rows").table(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
 
 
 STAGES = [
