@@ -35,17 +35,20 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group.
+    """Keep one row of each near-duplicate group: that with the smallest id.
 
-    Rows that repeat an id are merged into one.  Rows without an id stay.
+    Rows without an id are kept only where no row of their group has one.
+    Rows of different groups stay, also if they share an id.
     """
-    groups = Scratch(spark, "groups").table(near_duplicates(docs).filter("doc_id is not null"), "groups")
-    kept = without_ids(docs, groups.filter("doc_id != component_id").select("doc_id"))
-    repeated = groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("doc_id")
-    if repeated.isEmpty():
-        return kept
-    merged = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return without_ids(kept, repeated).unionByName(merged).select(*_columns(docs.columns))
+    rows, scratch = _numbered(spark, docs), Scratch(spark, "groups")
+    groups = near_duplicates(rows, id_col=ROW).select(F.col("doc_id").alias(ROW), "component_id")
+    groups = scratch.table(groups, "groups")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), F.col(ROW))
+    best = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(F.min(order)[ROW].alias("best"))
+    # A group is known by its first row, which goes where another one is better.
+    better = scratch.table(best.filter("best != component_id"), "better")
+    others = without_ids(groups.filter(f"{ROW} != component_id").select(ROW), better.select("best"), ROW)
+    return without_ids(rows, others.union(better.select("component_id")), ROW).select(*_columns(docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

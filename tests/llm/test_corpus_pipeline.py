@@ -25,6 +25,12 @@ def test_leaks_without_an_id_or_with_a_shared_one(spark, folder):
     assert left(corpus_pipeline.drop_benchmark_leaks, spark, folder, rows) == [(7, clean), (None, clean)]
 
 
+def test_one_row_of_each_group_stays(spark, folder):
+    a, b, c, d = (prose(k, 200) for k in range(4))
+    rows = [(None, a), (5, a), (2, a), (5, b), (5, c), (None, c), (None, d), (None, d), (2, a)]
+    assert left(corpus_pipeline.keep_one_of_each, spark, folder, rows) == sorted([(2, a), (5, b), (5, c), (None, d)], key=str)
+
+
 def test_rows_without_an_id_are_mixed_one_by_one(spark, folder):
     rows = [(None, prose(k, 20)) for k in range(60)]
     docs = spark.createDataFrame([(*r, "s") for r in rows], "doc_id long, text string, source string")
