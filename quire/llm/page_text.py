@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -58,7 +58,7 @@ class _Page(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.tags, self.parent, self.around = ["body"], [-1], [0]
+        self.tags, self.parent, self.around, self.linked = ["body"], [-1], [0], [False]
         self.pieces: list[tuple[int, str | None]] = []
         self._open = [0]
 
@@ -77,6 +77,7 @@ class _Page(HTMLParser):
         self.tags.append(tag)
         self.parent.append(self._open[-1])
         self.around.append(_around(attrs) if attrs else 0)
+        self.linked.append(tag == "a" or self.linked[self._open[-1]])
         if tag in BLOCKS:
             self.pieces.append((node, None))
         elif tag in ("br", "td", "th"):
@@ -131,14 +132,47 @@ def _dropped(page: _Page) -> list[bool]:
     return drop
 
 
-def _main_parts(page: _Page, drop: list[bool]) -> list[int]:
-    """The elements that hold the main text.
+def _density(chars: int, tags: int, link_chars: int, link_tags: int, body_share: float) -> float:
+    """Characters per tag, lowered by the share of links."""
+    clear = chars / max(link_chars, 1) * max(tags, 1) / max(link_tags, 1)
+    linked = chars / max(chars - link_chars, 1) * link_chars + body_share * chars
+    return chars / max(tags, 1) * math.log(math.e + clear) / math.log(math.e + linked)
+
+
+def _dense_runs(page: _Page, drop: list[bool], within: set[int], dense: Callable[..., bool]) -> set[int]:
+    """The pieces of texts that stand between the blocks of the elements ``within``, where they are dense enough.
+
+    Such a text includes the links and marked words in it.
+    """
+    found, run = set(), []
+    for at, (node, piece) in enumerate([*page.pieces, (0, None)]):
+        if piece is not None:
+            if not drop[node]:
+                run.append(at)
+            continue
+        if run:
+            holder = page.pieces[run[0]][0]
+            while holder and page.tags[holder] not in BLOCKS:
+                holder = page.parent[holder]
+            if holder in within:
+                sizes = [(page.pieces[k][0], len(page.pieces[k][1].strip())) for k in run]
+                tags = {node for node, _ in sizes} - within
+                linked = [(node, n) for node, n in sizes if page.linked[node]]
+                if dense(holder, sum(n for _, n in sizes), len(tags), sum(n for _, n in linked), len({k for k, _ in linked})):
+                    found.update(run)
+        run = []
+    return found
+
+
+def _main_parts(page: _Page, drop: list[bool]) -> tuple[list[int], set[int]]:
+    """The elements that hold the main text, and its pieces outside of them.
 
     Each element's density is its characters per tag, lowered by the share of
-    links in it; each element's sum is that of its children's densities, its
-    own text counting as a child.  The largest sum marks the centre of the
-    article.  The least density on the way from there up to the body is the
-    threshold: every part of the body that reaches it gives its own centre.
+    links in it; each element's sum is
+    that of its children's densities, its own text counting as a child.  The
+    largest sum marks the centre of the article.  The least density on the way
+    from there up to the body is the threshold: every other element or bare
+    text beside that way is part of the article if it reaches it.
     """
     size = len(page.tags)
     own, chars, tags, link_chars, link_tags = [0] * size, [0] * size, [0] * size, [0] * size, [0] * size
@@ -162,16 +196,14 @@ def _main_parts(page: _Page, drop: list[bool]) -> list[int]:
             link_tags[up] += link_tags[k]
             end[up] = max(end[up], end[k])
     if not chars[0]:
-        return []
+        return [], set()
     body_share = link_chars[0] / chars[0]
     for k in range(size - 1, -1, -1):
         if drop[k] or not chars[k]:
             continue
-        plain = chars[k] - link_chars[k]
-        clear = chars[k] / max(link_chars[k], 1) * max(tags[k], 1) / max(link_tags[k], 1)
-        linked = chars[k] / max(plain, 1) * link_chars[k] + body_share * chars[k]
-        density[k] = chars[k] / max(tags[k], 1) * math.log(math.e + clear) / math.log(math.e + linked)
-        total[k] += own[k]
+        density[k] = _density(chars[k], tags[k], link_chars[k], link_tags[k], body_share)
+        linked = page.linked[k]
+        total[k] += _density(own[k], 0, own[k] * linked, int(linked), body_share)
         if k:
             total[page.parent[k]] += density[k]
     centre = max(range(size), key=lambda k: (total[k], -k))
@@ -180,7 +212,7 @@ def _main_parts(page: _Page, drop: list[bool]) -> list[int]:
         path.append(page.parent[path[-1]])
     whole = [k for k in path if page.tags[k] in CORE]
     if whole:  # the author has marked the article: all of it counts
-        return [whole[-1]]
+        return [whole[-1]], set()
     threshold = min(density[k] for k in path)
     parts, k = [], 1
     while k < size:
@@ -191,7 +223,13 @@ def _main_parts(page: _Page, drop: list[bool]) -> list[int]:
         else:
             parts.append(k)
             k = end[k]
-    return parts if centre else [0]
+    if not centre:
+        return [0], set()
+
+    def dense(holder: int, *sizes: int) -> bool:
+        return sizes[0] > 0 and _density(*sizes, body_share) >= threshold
+
+    return parts, _dense_runs(page, drop, set(path[1:]), dense)
 
 
 def main_text(html: str | None) -> str:
@@ -208,16 +246,17 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     drop = _dropped(page)
+    parts, bare = _main_parts(page, drop)
     inside = bytearray(len(page.tags))
-    for k in _main_parts(page, drop):
+    for k in parts:
         inside[k] = 1
     for k in range(1, len(page.tags)):
         inside[k] = (inside[k] or inside[page.parent[k]]) and not drop[k]
     blocks: list[list[str]] = [[]]
-    for node, piece in page.pieces:
+    for at, (node, piece) in enumerate(page.pieces):
         if piece is None:
             blocks.append([])
-        elif inside[node]:
+        elif inside[node] or at in bare:
             blocks[-1].append(piece)
     lines = (" ".join("".join(block).split()) for block in blocks if block)
     return "\n\n".join(line for line in lines if line)

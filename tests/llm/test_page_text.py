@@ -24,8 +24,20 @@ def test_articles_of_sample_pages(spark, data_dir, folder):
     assert all(r["n_chars"] == len(r["text"]) for r in found)
 
 
+LONG = "A sentence of the story that goes on for a while. " * 6
+TEXT = LONG.strip()
+
 # Pages made up for the tests.
 PAGES = {
+    "bare text around the densest part": (
+        f"<div>{LONG * 3}<div><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p></div></div>",
+        "\n\n".join([" ".join([TEXT] * 3), TEXT, TEXT, TEXT]),
+    ),
+    "bare text with marked words above the densest part": (
+        f'<div>{LONG * 2}<b>bold</b> end<div><div>{"<p>" + LONG + "</p>"}{("<p>" + LONG + "</p>") * 5}</div></div>'
+        '<p>No</p></div><div><a href="a">one</a> <a href="b">two</a></div>',
+        "\n\n".join([f"{TEXT} {TEXT} bold end", *[TEXT] * 6]),
+    ),
     "densest part of a page without marked articles": (
         '<div>Menu <a href="a">one</a> <a href="b">two</a></div><div><p>First long paragraph of the story.</p>'
         "<p>Second paragraph, long enough too.</p><p>Short.</p></div>",
