@@ -15,7 +15,7 @@ from quire.llm.texts import map_batches
 
 # Elements that never hold an article's text.
 NEVER_TEXT = frozenset(
-    "aside audio button canvas datalist dialog embed footer form head iframe input math menu meter nav noscript object "
+    "aside audio button canvas datalist dialog embed footer form head iframe input menu meter nav noscript object "
     "option progress script select style svg template textarea title video".split()
 )
 # Words in class, id and role attributes that mark the rest of a page.
@@ -33,6 +33,11 @@ BLOCKS = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CORE = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Characters outside links from which a text is long enough to stand against its element's name.
+LONG_TEXT = 200
+# What is left of the density of such an element.
+NAMED_SHARE = 0.1
 # Start tags that end an open element of these kinds before them.
 _ENDS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -42,11 +47,19 @@ _SCOPES = frozenset("table ul ol dl select body article main section div".split(
 _NAME_WORDS = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
 
 
-def _around(attrs: list[tuple[str, str | None]]) -> int:
-    """2 if an element is named as holding comments, 1 if as other surroundings, else 0."""
+def _around(attrs: list[tuple[str, str | None]]) -> frozenset[str]:
+    """The words of an element's names that mark surroundings.
+
+    All words for comments count as ``comments``; ``hidden`` stands for the attribute.
+    """
     names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
     words = {w.lower() for w in _NAME_WORDS.findall(names)}
-    return 2 if words & COMMENTS else int(bool(words & AROUND_TEXT) or any(k == "hidden" for k, _ in attrs))
+    found = words & AROUND_TEXT
+    if words & COMMENTS:
+        found.add("comments")
+    if any(k == "hidden" for k, _ in attrs):
+        found.add("hidden")
+    return frozenset(found)
 
 
 class _Page(HTMLParser):
@@ -58,7 +71,7 @@ class _Page(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.tags, self.parent, self.around, self.linked = ["body"], [-1], [0], [False]
+        self.tags, self.parent, self.around, self.linked = ["body"], [-1], [frozenset()], [False]
         self.pieces: list[tuple[int, str | None]] = []
         self._open = [0]
 
@@ -76,7 +89,7 @@ class _Page(HTMLParser):
         node = len(self.tags)
         self.tags.append(tag)
         self.parent.append(self._open[-1])
-        self.around.append(_around(attrs) if attrs else 0)
+        self.around.append(_around(attrs) if attrs else frozenset())
         self.linked.append(tag == "a" or self.linked[self._open[-1]])
         if tag in BLOCKS:
             self.pieces.append((node, None))
@@ -113,23 +126,54 @@ class _Page(HTMLParser):
                 return None
 
 
-def _dropped(page: _Page) -> list[bool]:
-    """Which elements belong to the surroundings.
+def _dropped(page: _Page) -> tuple[list[bool], list[bool]]:
+    """Which elements belong to the surroundings, and which others are named as if they did.
 
-    Names alone do not condemn an element that holds a heading of the first
-    level or the article: page containers are often named after what they
-    hold besides it.  Single comments may be articles too, and save nothing.
+    A name condemns an element only if its text is short or mostly links, and
+    never one that holds a heading of the first level or the article: page
+    containers are often named after what they hold besides it.  A word by
+    which several elements with most of the page's text are named says nothing
+    on that page.  Readers' comments go at any length if there is other text;
+    single comments may be articles too, and save nothing.
     """
     size = len(page.tags)
     core = [2 if t == "h1" or t == "main" else int(t == "article" and not a) for t, a in zip(page.tags, page.around)]
+    never = [t in NEVER_TEXT for t in page.tags]
+    for k in range(1, size):
+        never[k] = never[k] or never[page.parent[k]]
+    plain, links = [0] * size, [0] * size
+    for node, piece in page.pieces:
+        if piece and not never[node]:
+            (links if page.linked[node] else plain)[node] += len(piece.strip())
     for k in range(size - 1, 0, -1):
+        up = page.parent[k]
+        plain[up] += plain[k]
+        links[up] += links[k]
         if page.tags[k] not in NEVER_TEXT:
-            core[page.parent[k]] = max(core[page.parent[k]], core[k])
-    drop = [False] * size
+            core[up] = max(core[up], core[k])
+
+    above, uses = [frozenset()] * size, {}
+    for k in range(1, size):
+        above[k] = above[page.parent[k]]
+        if page.around[k] and core[k] < 1 + ("comments" in page.around[k]):
+            for word in page.around[k] - above[k]:
+                n, chars = uses.get(word, (0, 0))
+                uses[word] = n + 1, chars + plain[k]
+            above[k] |= page.around[k]
+    usual = {w for w, (n, chars) in uses.items() if n > 1 and 2 * chars > plain[0]} - {"comments", "hidden"}
+    besides = plain[0] - uses.get("comments", (0, 0))[1]
+
+    drop, named = [False] * size, [False] * size
     for k in range(1, size):
-        named = max(page.around[k], int(page.tags[k] == "header"))
-        drop[k] = drop[page.parent[k]] or page.tags[k] in NEVER_TEXT or (named > 0 and core[k] < named)
-    return drop
+        up, words = page.parent[k], page.around[k] - usual
+        drop[k], named[k] = drop[up] or never[k], named[up]
+        if drop[k] or not (words or page.tags[k] == "header") or core[k] >= 1 + ("comments" in words):
+            continue
+        short = plain[k] < LONG_TEXT and page.tags[k] not in HEADINGS
+        unread = "hidden" in words or ("comments" in words and besides >= LONG_TEXT)
+        drop[k] = unread or short or links[k] > plain[k]
+        named[k] = named[k] or 2 * plain[k] < plain[0]
+    return drop, named
 
 
 def _density(chars: int, tags: int, link_chars: int, link_tags: int, body_share: float) -> float:
@@ -164,11 +208,11 @@ def _dense_runs(page: _Page, drop: list[bool], within: set[int], dense: Callable
     return found
 
 
-def _main_parts(page: _Page, drop: list[bool]) -> tuple[list[int], set[int]]:
+def _main_parts(page: _Page, drop: list[bool], named: list[bool]) -> tuple[list[int], set[int]]:
     """The elements that hold the main text, and its pieces outside of them.
 
     Each element's density is its characters per tag, lowered by the share of
-    links in it; each element's sum is
+    links in it and by a name that marks surroundings; each element's sum is
     that of its children's densities, its own text counting as a child.  The
     largest sum marks the centre of the article.  The least density on the way
     from there up to the body is the threshold: every other element or bare
@@ -201,9 +245,10 @@ def _main_parts(page: _Page, drop: list[bool]) -> tuple[list[int], set[int]]:
     for k in range(size - 1, -1, -1):
         if drop[k] or not chars[k]:
             continue
-        density[k] = _density(chars[k], tags[k], link_chars[k], link_tags[k], body_share)
+        weight = NAMED_SHARE if named[k] else 1.0
+        density[k] = weight * _density(chars[k], tags[k], link_chars[k], link_tags[k], body_share)
         linked = page.linked[k]
-        total[k] += _density(own[k], 0, own[k] * linked, int(linked), body_share)
+        total[k] += weight * _density(own[k], 0, own[k] * linked, int(linked), body_share)
         if k:
             total[page.parent[k]] += density[k]
     centre = max(range(size), key=lambda k: (total[k], -k))
@@ -227,7 +272,7 @@ def _main_parts(page: _Page, drop: list[bool]) -> tuple[list[int], set[int]]:
         return [0], set()
 
     def dense(holder: int, *sizes: int) -> bool:
-        return sizes[0] > 0 and _density(*sizes, body_share) >= threshold
+        return sizes[0] > 0 and (NAMED_SHARE if named[holder] else 1.0) * _density(*sizes, body_share) >= threshold
 
     return parts, _dense_runs(page, drop, set(path[1:]), dense)
 
@@ -245,8 +290,8 @@ def main_text(html: str | None) -> str:
     page = _Page()
     page.feed(html)
     page.close()
-    drop = _dropped(page)
-    parts, bare = _main_parts(page, drop)
+    drop, named = _dropped(page)
+    parts, bare = _main_parts(page, drop, named)
     inside = bytearray(len(page.tags))
     for k in parts:
         inside[k] = 1

@@ -38,6 +38,17 @@ PAGES = {
         '<p>No</p></div><div><a href="a">one</a> <a href="b">two</a></div>',
         "\n\n".join([f"{TEXT} {TEXT} bold end", *[TEXT] * 6]),
     ),
+    "text blocks of a page builder": (
+        '<div class="builder-widget nav"><a href="a">one</a><a href="b">two</a></div><div class="builder-widget"><h2>Title</h2></div>'
+        f'<div class="builder-widget"><p>{LONG}</p></div><div class="builder-widget"><p>{LONG}</p></div>',
+        f"Title\n\n{TEXT}\n\n{TEXT}",
+    ),
+    "named parts of an article": (
+        f'<article><h2 class="section-header">Part</h2><div class="notice">{LONG}</div><p>x = <math><mi>y</mi></math></p>'
+        f'<div class="promo">No</div><div class="related">{"<a href=a>Another story</a> " * 30}</div>'
+        f'<div class="comments">{LONG}</div></article>',
+        f"Part\n\n{TEXT}\n\nx = y",
+    ),
     "densest part of a page without marked articles": (
         '<div>Menu <a href="a">one</a> <a href="b">two</a></div><div><p>First long paragraph of the story.</p>'
         "<p>Second paragraph, long enough too.</p><p>Short.</p></div>",
