@@ -15,3 +15,25 @@ def test_outcomes_add_up_to_the_requests(spark, small):
     assert all(r.n_requests == r.n_ok + r.n_refused + r.n_failed for r in counted)
     assert sum(r.n_ok for r in counted) > 0
     assert sum(r.n_failed for r in counted) >= sum(r.sql is None for r in asked)
+
+
+def test_equal_texts_run_once_and_count_for_each_request(spark, small, monkeypatch):
+    outputs = sql.published(spark, small, "equal-texts")
+    uri, table = outputs.tables.read(spark).select("uri", "table_name").first()
+    texts = [f"SELECT * FROM {table} LIMIT 1", f"SELECT 1 / (count(*) - count(*)) AS x, 1 AS x FROM {table}"]
+    rows = [(k, uri if k < 8 else None, texts[k % 2]) for k in range(10)]
+    ran, run_query = [], sql.Q.run_query
+
+    def noted(session, text, **how):
+        ran.append(text)
+        found = run_query(session, text, **how)
+        assert not isinstance(found["rows"], list)
+        return found
+
+    monkeypatch.setattr(sql.Q, "run_query", noted)
+    found = sql.answer(spark, spark.createDataFrame(rows, "request_id long, uri string, sql string"), outputs).collect()
+    assert sorted(ran) == sorted(texts * 2)
+    got = {r.request_id: (r.uri, r.outcome, r.n_rows) for r in found}
+    expected = {k: (uri, *[("ok", 1), ("error", None)][k % 2]) if k < 8 else (None, "error", None) for k in range(10)}
+    assert len(found) == 10 and got == expected
+    assert all("DIVIDE_BY_ZERO" in r.error for r in found if r.uri and r.outcome == "error")
