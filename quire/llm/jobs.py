@@ -9,9 +9,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quire.llm import (
-    decontaminate, language_model, licences, mixing, neighbours, page_text, quality, secrets, simhash, token_files,
+    decontaminate, language_model, licences, mixing, neighbours, packing, page_text, quality, resampling, secrets,
+    simhash, token_files,
 )
 from quire.sources.tables import read_table
 
@@ -73,3 +75,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The documents mixed so that small sources weigh more, in random order."""
     return mixing.mix_sources(read_table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Which piece of which document stands where in training sequences of 2048 tokens."""
+    pieces = packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_path())
+    return pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents drawn for being most like the benchmark's texts, and the weight of all others."""
+    return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

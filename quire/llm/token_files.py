@@ -28,11 +28,10 @@ from pyspark.sql import functions as F
 
 from quire.llm.scratch import Scratch
 from quire.llm.texts import body, map_batches
+from quire.llm.word_encoder import close_texts, shared_encoder, text_groups
 from quire.session import store_path
 
 END_ID = 1
-# Encoded words that a Python worker remembers.
-CACHED_WORDS = 1_000_000
 
 
 def _storage(folder: str) -> tuple[fs.FileSystem, str]:
@@ -66,67 +65,6 @@ def load_shard(folder: str, shard: int, kind: str = "<u2") -> tuple[np.ndarray,
     return _read(folder, f"{shard}.tokens", kind), _read(folder, f"{shard}.offsets", "<u8")
 
 
-class WordEncoder:
-    """Encodes texts with a tokenizer that ignores A-Z case and drops white space.
-
-    A text's ids are then those of its words in a row, so each word is encoded
-    once.  Words seen before, and words that only add ASCII punctuation to
-    one, come from memory.  Texts that may name special tokens go whole.
-    """
-
-    _PUNCTUATION = bytes(b for b in range(33, 127) if not bytes([b]).isalnum() and b != 39)
-
-    def __init__(self, path: str, kind: str):
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
-        self._kind = kind
-        self._known: dict[bytes, bytes] = {}
-
-    def whole(self, text: bytes) -> bytes:
-        """The ids of a text encoded in one piece, as bytes of the file format."""
-        encoded = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
-        return np.array(encoded[0].ids, dtype=self._kind).tobytes()
-
-    def __call__(self, text: bytes) -> bytes:
-        if b"<|" in text:
-            return self.whole(text)
-        words = text.lower().replace(b"\n", b" ").split(b" ")
-        known = self._known
-        try:
-            return b"".join(map(known.__getitem__, words))
-        except KeyError:
-            if len(known) > CACHED_WORDS:
-                known.clear()
-            self._learn({w for w in words if w not in known})
-            return b"".join(map(known.__getitem__, words))
-
-    def _learn(self, words: set[bytes]) -> None:
-        parts = {}
-        for word in words:
-            stem = word.rstrip(self._PUNCTUATION)
-            # Between an ASCII letter and punctuation the tokenizer always cuts.
-            if stem != word and stem[-1:].isalpha():
-                parts[word] = (stem, word[len(stem) :])
-            else:
-                parts[word] = (word,)
-        new = [w for w in {p for both in parts.values() for p in both} if w not in self._known]
-        encoded = self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self._known.update((w, np.array(e.ids, dtype=self._kind).tobytes()) for w, e in zip(new, encoded))
-        self._known.update((w, b"".join(self._known[p] for p in both)) for w, both in parts.items())
-
-
-_encoders: dict[tuple[str, str], WordEncoder] = {}
-
-
-def _encoder(path: str, kind: str) -> WordEncoder:
-    """One encoder for each Python worker, kept over its tasks."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    if (path, kind) not in _encoders:
-        _encoders[path, kind] = WordEncoder(path, kind)
-    return _encoders[path, kind]
-
-
 def write_tokens(
     docs: DataFrame,
     folder: str,
@@ -150,26 +88,24 @@ def write_tokens(
     from tokenizers import Tokenizer
 
     kind = "<u2" if max(Tokenizer.from_file(tokenizer).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
-    end = np.array([end_id], dtype=kind).tobytes()
     store, path = _storage(folder)
     store.create_dir(path, recursive=True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        encoder = _encoder(tokenizer, kind)
-        encode = encoder if by_word else encoder.whole
+        encode = shared_encoder(tokenizer, by_word)
         shard, ids, lengths = TaskContext.get().partitionId(), [], []
         target, path = _storage(folder)
         part = f"{path}/{shard}.tokens.{uuid.uuid4().hex}"
         with target.open_output_stream(part) as out:
             for batch in batches:
                 ids.append(batch["doc_id"].fill_null(-(1 << 63)).to_numpy())
-                for text in batch["body"]:
-                    tokens = encode(text.as_py()) + end
-                    out.write(tokens)
-                    lengths.append(len(tokens) // len(end))
+                for texts in text_groups(batch["body"]):
+                    tokens, sizes = close_texts(*encode(texts), end_id)
+                    out.write(tokens.astype(kind).tobytes())
+                    lengths.append(sizes)
         target.move(part, f"{path}/{shard}.tokens")
         _write(folder, f"{shard}.documents", np.concatenate([np.zeros(0, "<i8"), *ids]))
-        packed = np.array(lengths, dtype="<u8")
+        packed = np.concatenate([np.zeros(0, "<u8"), *lengths]).astype("<u8")
         yield {"shard": [shard], "n_docs": [len(packed)], "n_tokens": [int(packed.sum())], "lengths": [packed.tobytes()]}
 
     scratch = Scratch(docs.sparkSession, "tokens")
