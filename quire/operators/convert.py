@@ -1,7 +1,7 @@
 """Conversion of routed files to Markdown, and decoding of workbooks to cells.
 
 Plain text, Markdown and email are decoded on the JVM (UTF-8 without a byte
-order mark, else ISO-8859-1).  HTML, CSV, word-processing and PDF files go
+order mark, else ISO-8859-1, or a detected character set if asked for).  HTML, CSV, word-processing and PDF files go
 through one ``mapInArrow`` pass that dispatches on the detected type; a file
 that fails to decode becomes a row with an error message, so one bad file
 never stops the others.  Workbooks decode to long-form cells plus one marker
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from quire.functions.text import is_blank
 from quire.functions.uri import stem
 from quire.operators import triage as T
-from quire.sources.formats import csvtable, html, office, pdf, sheets
+from quire.sources.formats import charset, csvtable, html, office, pdf, sheets
 
 CONVERTED_SCHEMA = (
     "uri string, markdown string, title string, num_pages int, n_lines int, n_blocks int, "
@@ -57,7 +57,9 @@ CONVERTER_OFFICE = "office-xml"
 CONVERTER_PDF = "pdf-text"
 
 
-def _text(data: bytes) -> str:
+def _text(data: bytes, detect: bool) -> str:
+    if detect:
+        return charset.decode_detected(data)[0]
     try:
         text = data.decode("utf-8")
     except UnicodeDecodeError:
@@ -70,7 +72,7 @@ def _error(exc: BaseException) -> str:
     return msg or type(exc).__name__
 
 
-def _convert_one(mime: str, data: bytes) -> dict:
+def _convert_one(mime: str, data: bytes, detect: bool = False) -> dict:
     row = {"markdown": None, "title": None, "num_pages": None, "n_lines": None, "n_blocks": None,
            "n_records": None, "converter": None, "error": None}
     try:
@@ -79,13 +81,15 @@ def _convert_one(mime: str, data: bytes) -> dict:
             n_pages, pages, title = pdf.read_pdf(data)
             row.update(markdown="\n\n".join("\n".join(lines) for lines in pages), num_pages=n_pages,
                        n_lines=sum(len(lines) for lines in pages), title=title)
+        elif mime in TEXT_TYPES:
+            row.update(converter=CONVERTER_TEXT, markdown=_text(data, detect))
         elif mime in HTML_TYPES:
             row["converter"] = CONVERTER_HTML
-            title, md = html.read_html(_text(data))
+            title, md = html.read_html(_text(data, detect))
             row.update(markdown=md, title=title)
         elif mime in CSV_TYPES:
             row["converter"] = CONVERTER_CSV
-            md, n = csvtable.read_csv(_text(data))
+            md, n = csvtable.read_csv(_text(data, detect))
             row.update(markdown=md, n_records=n)
         elif mime in OFFICE_TYPES:
             row["converter"] = CONVERTER_OFFICE
@@ -100,7 +104,7 @@ def _convert_one(mime: str, data: bytes) -> dict:
     return row
 
 
-def _converter(keep: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _converter(keep: list[str], detect: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A task function that converts files and passes on their ``keep`` columns."""
     schema = pa.schema([*_CONVERTED_ARROW, *((c, pa.string()) for c in keep)])
 
@@ -109,7 +113,7 @@ def _converter(keep: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator
         for batch in batches:
             facts = batch.select(list(dict.fromkeys(["uri", "mime_type", *keep]))).to_pylist()
             for file, content in zip(facts, batch.column("content")):
-                row = file | _convert_one(file["mime_type"], content.as_py() or b"")
+                row = file | _convert_one(file["mime_type"], content.as_py() or b"", detect)
                 out.append(row)
                 chars += len(row["markdown"] or "")
                 if len(out) >= _OUT_ROWS or chars >= _OUT_CHARS:
@@ -155,14 +159,19 @@ def decode_text(content: Column) -> Column:
     )
 
 
-def convert(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def convert(files: DataFrame, keep: list[str] | None = None, detect_charsets: bool = False) -> DataFrame:
     """``(uri, mime_type, content)`` of prose files -> ``CONVERTED_SCHEMA`` rows.
 
     Text columns of ``files`` named in ``keep`` come along, so that converted
-    text never has to be joined with them.
+    text never has to be joined with them.  Text that is not UTF-8 is read as
+    ISO-8859-1, or in its detected character set with ``detect_charsets``.
     """
     keep = keep or []
-    plain = files.filter(F.col("mime_type").isin(*TEXT_TYPES)).select(
+    on_jvm = F.col("mime_type").isin(*TEXT_TYPES)
+    if detect_charsets:
+        text = F.coalesce("content", F.lit(b"")).cast("string")
+        on_jvm = on_jvm & F.is_valid_utf8(text) & ~F.contains(text, F.lit("\0"))
+    plain = files.filter(on_jvm).select(
         "uri",
         decode_text(F.col("content")).alias("markdown"),
         F.lit(None).cast("string").alias("title"),
@@ -174,10 +183,10 @@ def convert(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
         F.lit(None).cast("string").alias("error"),
         *keep,
     )
-    rich = files.filter(~F.col("mime_type").isin(*TEXT_TYPES)).select(
+    rich = files.filter(~on_jvm).select(
         *dict.fromkeys(["uri", "mime_type", "content", *keep]))
     schema = ", ".join([CONVERTED_SCHEMA, *(f"{c} string" for c in keep)])
-    return plain.unionByName(rich.mapInArrow(_converter(keep), schema))
+    return plain.unionByName(rich.mapInArrow(_converter(keep, detect_charsets), schema))
 
 
 def text_status(converted: DataFrame) -> DataFrame:

@@ -38,9 +38,9 @@ def routed_files(spark: SparkSession, root: str) -> DataFrame:
     return route_inbox(spread(read_table(spark, root, "inbox"), "uri"), read_table(spark, root, "mime_allow"))
 
 
-def _converted(files: DataFrame) -> DataFrame:
+def _converted(files: DataFrame, detect_charsets: bool = False) -> DataFrame:
     """Convert prose files; keeps route, mime_type, doc_name and file_name."""
-    return C.text_status(C.convert(files, keep=["route", "mime_type", "doc_name", "file_name"]))
+    return C.text_status(C.convert(files, ["route", "mime_type", "doc_name", "file_name"], detect_charsets))
 
 
 def prose_files(spark: SparkSession, root: str) -> DataFrame:
@@ -218,7 +218,7 @@ def published_tables(spark: SparkSession, outputs: Outputs, batch_id: int) -> Da
 def _ingest_prose(spark: SparkSession, files: DataFrame, outputs: Outputs, batch_id: int) -> tuple[DataFrame, DataFrame]:
     """Convert, chunk and grade prose files; write chunks; return the manifest
     records (status and metadata) and one outcome row per file."""
-    conv = _converted(files).checkpoint(eager=True)
+    conv = _converted(files, detect_charsets=True).checkpoint(eager=True)
     ok = conv.filter(F.col("status") != "failed").select("uri", "markdown")
     chunks = chunking.chunk_documents(spread(ok, "uri")).checkpoint(eager=True)
     outputs.chunks.write(chunks, conv.select("uri"), batch_id)

@@ -210,3 +210,37 @@ def test_workbook_failing_part_way_keeps_only_its_error_row(spark):
     assert sheets_rows == [("file:///a/bad.xlsx", None, None, True), ("file:///a/fine.xlsx", 0, "1", False)]
     cells = [(r.uri, r.value) for r in C.cells_of(decoded).collect()]
     assert cells == [("file:///a/fine.xlsx", "ok")]
+
+
+def test_phonetic_hints_are_no_cell_text():
+    hinted = "<r><t>東</t></r><r><t>京</t></r><rPh sb='0' eb='2'><t>トウキョウ</t></rPh>"
+    book = zipped({
+        "xl/workbook.xml": f'<workbook xmlns="{S_NS}"><sheets><sheet name="1"/></sheets></workbook>',
+        "xl/sharedStrings.xml": f'<sst xmlns="{S_NS}"><si>{hinted}</si></sst>',
+        "xl/worksheets/sheet1.xml": (
+            f'<worksheet xmlns="{S_NS}"><sheetData><row r="1"><c r="A1" t="s"><v>0</v></c>'
+            f'<c r="B1" t="inlineStr"><is>{hinted}</is></c></row></sheetData></worksheet>'
+        ),
+    })
+    assert [row[2:] for row in sheets.iter_workbook(book)][1:] == [(0, 0, "東京"), (0, 1, "東京")]
+
+
+def test_text_boxes_are_read_once():
+    box = "<w:txbxContent><w:p><w:r><w:t>In a box</w:t></w:r></w:p></w:txbxContent>"
+    mc = "http://schemas.openxmlformats.org/markup-compatibility/2006"
+    xml = (
+        f'<w:document xmlns:w="{W_NS}" xmlns:mc="{mc}"><w:body><w:p><w:r><w:t>Before </w:t></w:r><w:r><mc:AlternateContent>'
+        f"<mc:Choice>{box}</mc:Choice><mc:Fallback>{box}</mc:Fallback></mc:AlternateContent></w:r>"
+        "<w:r><w:t>after</w:t></w:r></w:p></w:body></w:document>"
+    )
+    assert office.read_document(zipped({"word/document.xml": xml})) == ("Before after\n\nIn a box", 2)
+    odt = (
+        f"<office:document-content {OFFICE_NS} {TEXT_NS}><office:body><text:p>A claim<text:note><text:note-body>"
+        "<text:p>Its source</text:p></text:note-body></text:note>, made.</text:p></office:body></office:document-content>"
+    )
+    assert office.read_document(zipped({"content.xml": odt})) == ("A claim, made.\n\nIts source", 2)
+
+
+@pytest.mark.parametrize("text", ["\n\n\n", " \r\n\t\n", '"",""\n', ""])
+def test_csv_files_without_values_are_empty(text):
+    assert csvtable.read_csv(text)[0] == ""

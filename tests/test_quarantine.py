@@ -12,5 +12,8 @@ def test_quarantine_archives_bytes_and_writes_statuses(spark, small):
     unsupported = {uri for uri, route in routes.items() if route == "unsupported"}
     assert unsupported and {r.uri for r in rows} == unsupported
     stored = Outputs(store_path(spark, "quarantine_unsupported"))
-    assert {r.uri: bytes(r.content) for r in stored.assets.read(spark).collect()} == {u: inbox[u] for u in unsupported}
-    assert {r.uri for r in stored.manifest.read(spark).filter("status_json like '%failed%'").collect()} == unsupported
+    batch = stored.manifest.last_batch(spark)
+    kept = stored.assets.read_batch(spark, batch).collect()
+    assert {r.uri: bytes(r.content) for r in kept} == {u: inbox[u] for u in unsupported}
+    failed = stored.manifest.read_batch(spark, batch).filter("status_json like '%failed%'")
+    assert {r.uri for r in failed.collect()} == unsupported
