@@ -21,6 +21,7 @@ from quire.operators.partitioning import spread
 from quire.operators.status import status_records
 from quire.plans.workbooks import workbook_records
 from quire.session import store_path
+from quire.sources.catalog import register_tables
 from quire.sources.outputs import Outputs
 from quire.sources.store import new_batch
 from quire.sources.tables import read_table
@@ -188,13 +189,23 @@ def ingest_workbooks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Publish every recovered archive table and report what was published."""
-    outputs, batch_id = Outputs(store_path(spark, "publish_tables")), new_batch()
-    sheets = read_table(spark, root, "workbook_sheets").dropDuplicates(["uri", "sheet_idx", "sheet", "error"])
-    rec = X.Recovery(sheets, read_table(spark, root, "sheet_cells"))
-    titles = X.sheet_titles(rec.sheets, rec.cells)
-    _publish(rec, titles, outputs, X.readable_workbooks(sheets).unionByName(
-        sheets.filter(F.col("error").isNotNull()).select("uri")).distinct(), batch_id)
+    """Publish every recovered archive table in the catalog and report what was published."""
+    outputs = Outputs(store_path(spark, "publish_tables"))
+    return publish_workbooks(spark, read_table(spark, root, "workbook_sheets"), read_table(spark, root, "sheet_cells"), outputs)
+
+
+def publish_workbooks(spark: SparkSession, sheets: DataFrame, cells: DataFrame, outputs: Outputs) -> DataFrame:
+    """Recover the tables of decoded workbooks and publish them; a workbook's earlier tables are replaced.
+
+    Each table is then a view in its workbook's database of the catalog, with
+    its title and raw headers as comments (see ``quire.sources.catalog``).
+    """
+    batch_id = new_batch()
+    sheets = sheets.dropDuplicates(["uri", "sheet_idx", "sheet", "error"])
+    rec = X.Recovery(sheets, cells)
+    workbooks = sheets.select("uri").distinct()
+    _publish(rec, X.sheet_titles(rec.sheets, rec.cells), outputs, workbooks, batch_id)
+    register_tables(spark, outputs, workbooks, batch_id)
     return published_tables(spark, outputs, batch_id)
 
 
