@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from quire.llm.scratch import Scratch
 from quire.llm.texts import body, map_batches
-from quire.llm.token_files import END_ID
+from quire.llm.token_files import END_ID, id_type, read_array, storage, write_array
 from quire.llm.word_encoder import close_texts, shared_encoder, text_groups
 
 WINDOW = 2048
@@ -31,9 +31,9 @@ DEPTH = 4
 STEPS = 64
 # Gaps up to this share of a sequence are padded; a document is cut to close a larger one.
 PADDED_SHARE = 1 / 256
-# Tokens of about this many documents' texts are kept together.
-BLOCK_TOKENS = 1_000_000
-_NO_ID = -(1 << 63)
+# Pieces go back to Spark in groups of about this many bytes.
+OUTPUT_BYTES = 16 << 20
+PIECE_COLUMNS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 
 
 def combinations(total: int, depth: int, most: int | None = None) -> Iterator[tuple[int, ...]]:
@@ -214,42 +214,66 @@ class _Places:
                 yield start, taken, sequence + k // many, at + k % many * taken
 
 
-def _blocks(docs: DataFrame, tokenizer: str, by_word: bool, end_id: int, window: int) -> DataFrame:
-    """Encoded documents, many to a row, with the number of rests of each length (and of whole sequences, as 0)."""
+def _encoded(docs: DataFrame, tokenizer: str, by_word: bool, end_id: int, window: int) -> DataFrame:
+    """The ids of every document, its shard (the task that encoded it), and what came before it in its shard:
+    ``number`` rests of the same length and ``whole`` whole sequences."""
+    kind = id_type(tokenizer, end_id)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        encode, block = shared_encoder(tokenizer, by_word), TaskContext.get().partitionId() << 32
-        held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-
-        def close() -> dict:
-            ids, tokens, sizes = (np.concatenate(parts) for parts in zip(*held))
-            rests, counts = np.unique(sizes % window, return_counts=True)
-            lengths = {0: int((sizes // window).sum()), **{r: c for r, c in zip(rests.tolist(), counts.tolist()) if r}}
-            return {
-                "block": [block],
-                "ids": [ids.astype("<i8").tobytes()],
-                "sizes": [sizes.astype("<i8").tobytes()],
-                "tokens": [tokens.astype("<u4").tobytes()],
-                "rests": [list(lengths)],
-                "counts": [list(lengths.values())],
-            }
-
+        encode, shard = shared_encoder(tokenizer, by_word), TaskContext.get().partitionId()
+        seen, whole = [0] * window, 0
         for batch in batches:
-            ids, at = batch["doc_id"].fill_null(_NO_ID).to_numpy(), 0
+            at = 0
             for texts in text_groups(batch["body"]):
-                held.append((ids[at : at + len(texts)], *close_texts(*encode(texts), end_id)))
+                ids, sizes = close_texts(*encode(texts), end_id)
+                data, width, end = ids.astype(kind).tobytes(), np.dtype(kind).itemsize, 0
+                numbers, wholes, tokens = [], [], []
+                for size in sizes.tolist():
+                    numbers.append(seen[size % window])
+                    wholes.append(whole)
+                    tokens.append(data[width * end : width * (end + size)])
+                    seen[size % window] += 1
+                    whole += size // window
+                    end += size
+                yield {
+                    "doc_id": batch["doc_id"][at : at + len(texts)],
+                    "shard": np.full(len(texts), shard),
+                    "size": sizes,
+                    "number": numbers,
+                    "whole": wholes,
+                    "tokens": tokens,
+                }
                 at += len(texts)
-                if sum(len(tokens) for _, tokens, _ in held) >= BLOCK_TOKENS:
-                    yield close()
-                    block, held = block + 1, []
-        if held:
-            yield close()
 
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), body("text").alias("body"))
-    schema = "block bigint, ids binary, sizes binary, tokens binary, rests array<bigint>, counts array<bigint>"
+    schema = "doc_id bigint, shard bigint, size bigint, number bigint, whole bigint, tokens binary"
     return map_batches(rows, run, schema)
 
 
+def _number_shards(held: DataFrame, folder: str, window: int) -> None:
+    """Write for each shard how many rests of each length, and whole sequences (as length 0), earlier shards hold.
+
+    These are files of one fixed size, so that a task reads those of its own
+    shards only and no document moves.
+    """
+    store, path = storage(folder)
+    store.create_dir(path, recursive=True)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            for shard, firsts in zip(*(c.to_pylist() for c in batch.columns)):
+                array = np.zeros(window, dtype="<i8")
+                for first in firsts:
+                    array[first["rest"]] = first["n"]
+                write_array(folder, str(shard), array)
+            yield {"shard": batch["shard"]}
+
+    before = Window.partitionBy("rest").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = held.withColumn("n", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    firsts = firsts.groupBy("shard").agg(F.collect_list(F.struct("rest", "n")).alias("firsts"))
+    map_batches(firsts, run, "shard bigint").count()
+
+
 def pack_documents(
     docs: DataFrame, tokenizer: str, window: int = WINDOW, by_word: bool = True, end_id: int = END_ID
 ) -> DataFrame:
@@ -269,41 +293,36 @@ def pack_documents(
     packed like all others; an empty table gives no rows.
     """
     scratch = Scratch(docs.sparkSession, "packing")
-    blocks = scratch.table(_blocks(docs, tokenizer, by_word, end_id, window), "blocks")
-    held = blocks.select("block", F.inline(F.arrays_zip("rests", "counts")).alias("rest", "n"))
+    encoded = scratch.table(_encoded(docs, tokenizer, by_word, end_id, window), "encoded")
+    rests = encoded.filter(F.col("size") % window > 0).groupBy("shard", (F.col("size") % window).alias("rest"))
+    wholes = encoded.groupBy("shard", F.lit(0).cast("bigint").alias("rest"))
+    held = rests.agg(F.count(F.lit(1)).alias("n")).union(wholes.agg(F.sum(F.expr(f"size div {window}"))))
+    held = scratch.table(held, "held")
     counts = {r["rest"]: r["n"] for r in held.groupBy("rest").agg(F.sum("n").alias("n")).collect()}
     plan, packed = plan_sequences([counts.get(n, 0) for n in range(window)], window)
-
-    # Rests of one length are numbered through all blocks.
-    before = Window.partitionBy("rest").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = held.withColumn("first", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    firsts = firsts.groupBy("block").agg(F.collect_list(F.struct("rest", "first")).alias("firsts"))
+    folder, kind = f"{scratch.root}/numbers", id_type(tokenizer, end_id)
+    _number_shards(held, folder, window)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        places = _Places(plan)
+        places, current, firsts = _Places(plan), None, []
         for batch in batches:
-            for k in range(len(batch)):
-                row = {c: batch[c][k].as_py() for c in ("ids", "sizes", "tokens", "firsts")}
-                number = {f["rest"]: f["first"] for f in row["firsts"]}
-                out, at = [], 0
-                for doc, size in zip(*(np.frombuffer(row[c], "<i8").tolist() for c in ("ids", "sizes"))):
-                    doc = None if doc == _NO_ID else doc
-                    whole, rest = divmod(size, window)
-                    for n in range(whole):
-                        out.append((doc, n * window, window, size, packed + number[0] + n, 0, at + n * window))
-                    number[0] += whole
-                    if rest:
-                        for start, taken, sequence, offset in places(rest, number[rest]):
-                            start += whole * window
-                            out.append((doc, start, taken, size, sequence, offset, at + start))
-                        number[rest] += 1
-                    at += size
-                names = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
-                *columns, begins = zip(*out)
-                pieces = [row["tokens"][4 * b : 4 * (b + n)] for b, n in zip(begins, columns[2])]
-                yield {c: pa.array(v, pa.int64()) for c, v in zip(names, columns)} | {"tokens": pieces}
-
-    schema = (
-        "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, tokens binary"
-    )
-    return map_batches(blocks.drop("rests", "counts").join(firsts, "block").drop("block"), run, schema)
+            out, pieces, held = [], [], 0
+            columns = [batch[c].to_pylist() for c in ("doc_id", "shard", "size", "number", "whole")]
+            for k, (doc, shard, size, number, before) in enumerate(zip(*columns)):
+                if shard != current:
+                    current, firsts = shard, read_array(folder, str(shard), "<i8").tolist()
+                whole, rest = divmod(size, window)
+                first = packed + firsts[0] + before
+                found = [(n * window, window, first + n, 0) for n in range(whole)]
+                if rest:
+                    found += [(whole * window + start, *p) for start, *p in places(rest, firsts[rest] + number)]
+                tokens = np.frombuffer(batch["tokens"][k].as_py(), kind).astype("<u4").tobytes()
+                for start, taken, sequence, offset in found:
+                    out.append((doc, start, taken, size, sequence, offset))
+                    pieces.append(tokens[4 * start : 4 * (start + taken)])
+                held += len(tokens)
+                if held > OUTPUT_BYTES or k == len(batch) - 1:
+                    yield {c: pa.array(v, pa.int64()) for c, v in zip(PIECE_COLUMNS, zip(*out))} | {"tokens": pieces}
+                    out, pieces, held = [], [], 0
+
+    return map_batches(encoded, run, ", ".join([*(f"{c} bigint" for c in PIECE_COLUMNS), "tokens binary"]))

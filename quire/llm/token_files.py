@@ -34,24 +34,25 @@ from quire.session import store_path
 END_ID = 1
 
 
-def _storage(folder: str) -> tuple[fs.FileSystem, str]:
+def storage(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a folder given as a URI or as an absolute path."""
     if "://" in folder or folder.startswith("file:"):
         return fs.FileSystem.from_uri(folder)
     return fs.LocalFileSystem(), folder
 
 
-def _write(folder: str, name: str, data: np.ndarray) -> None:
+def write_array(folder: str, name: str, data: np.ndarray) -> None:
     """Write a file under another name first, so that repeated task attempts never leave half of one."""
-    store, path = _storage(folder)
+    store, path = storage(folder)
     part = f"{path}/{name}.{uuid.uuid4().hex}"
     with store.open_output_stream(part) as out:
         out.write(data.tobytes())
     store.move(part, f"{path}/{name}")
 
 
-def _read(folder: str, name: str, kind: str) -> np.ndarray:
-    store, path = _storage(folder)
+def read_array(folder: str, name: str, kind: str) -> np.ndarray:
+    """The numbers of a file, memory-mapped where the file system is local."""
+    store, path = storage(folder)
     if store.get_file_info(f"{path}/{name}").size == 0:
         return np.zeros(0, dtype=kind)
     if isinstance(store, fs.LocalFileSystem):
@@ -60,9 +61,16 @@ def _read(folder: str, name: str, kind: str) -> np.ndarray:
         return np.frombuffer(source.read_buffer(), dtype=kind)
 
 
+def id_type(tokenizer: str, end_id: int) -> str:
+    """The smallest type that holds all ids of a tokenizer."""
+    from tokenizers import Tokenizer
+
+    return "<u2" if max(Tokenizer.from_file(tokenizer).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
+
+
 def load_shard(folder: str, shard: int, kind: str = "<u2") -> tuple[np.ndarray, np.ndarray]:
     """``(tokens, offsets)`` of a shard, memory-mapped where the file system is local."""
-    return _read(folder, f"{shard}.tokens", kind), _read(folder, f"{shard}.offsets", "<u8")
+    return read_array(folder, f"{shard}.tokens", kind), read_array(folder, f"{shard}.offsets", "<u8")
 
 
 def write_tokens(
@@ -85,16 +93,14 @@ def write_tokens(
     first and is written as the smallest 64-bit integer.  Rows that share an
     id follow each other, ordered by a hash of their texts.
     """
-    from tokenizers import Tokenizer
-
-    kind = "<u2" if max(Tokenizer.from_file(tokenizer).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
-    store, path = _storage(folder)
+    kind = id_type(tokenizer, end_id)
+    store, path = storage(folder)
     store.create_dir(path, recursive=True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         encode = shared_encoder(tokenizer, by_word)
         shard, ids, lengths = TaskContext.get().partitionId(), [], []
-        target, path = _storage(folder)
+        target, path = storage(folder)
         part = f"{path}/{shard}.tokens.{uuid.uuid4().hex}"
         with target.open_output_stream(part) as out:
             for batch in batches:
@@ -104,7 +110,7 @@ def write_tokens(
                     out.write(tokens.astype(kind).tobytes())
                     lengths.append(sizes)
         target.move(part, f"{path}/{shard}.tokens")
-        _write(folder, f"{shard}.documents", np.concatenate([np.zeros(0, "<i8"), *ids]))
+        write_array(folder, f"{shard}.documents", np.concatenate([np.zeros(0, "<i8"), *ids]))
         packed = np.concatenate([np.zeros(0, "<u8"), *lengths]).astype("<u8")
         yield {"shard": [shard], "n_docs": [len(packed)], "n_tokens": [int(packed.sum())], "lengths": [packed.tobytes()]}
 
@@ -126,7 +132,7 @@ def write_tokens(
         for batch in batches:
             for shard, start, lengths in zip(*(batch[c].to_pylist() for c in ("shard", "start", "lengths"))):
                 ends = np.cumsum(np.frombuffer(lengths, "<u8"), dtype="<u8")
-                _write(folder, f"{shard}.offsets", np.concatenate([np.zeros(1, "<u8"), ends]) + np.uint64(start))
+                write_array(folder, f"{shard}.offsets", np.concatenate([np.zeros(1, "<u8"), ends]) + np.uint64(start))
             yield {c: batch[c] for c in ("shard", "n_docs", "n_tokens", "start")}
 
     schema = "shard bigint, n_docs bigint, n_tokens bigint, start bigint"
@@ -141,7 +147,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document of a written corpus, in file order within each shard:
     ``doc_id``, ``start`` (tokens before it), ``n_tokens``, and ``ids_crc32``, the
     CRC-32 of its ids as little-endian unsigned 32-bit integers."""
-    store, path = _storage(folder)
+    store, path = storage(folder)
     with store.open_input_file(f"{path}/format.json") as source:
         form = json.loads(source.read())
 
@@ -149,7 +155,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for shard in batch["id"].to_pylist():
                 tokens, offsets = load_shard(folder, shard, form["dtype"])
-                ids = _read(folder, f"{shard}.documents", "<i8")
+                ids = read_array(folder, f"{shard}.documents", "<i8")
                 bounds = (offsets - offsets[0]).astype(np.int64).tolist()
                 for at in range(0, len(ids), 10_000):
                     cut = range(at, min(at + 10_000, len(ids)))

@@ -45,10 +45,13 @@ class WordEncoder:
     """
 
     def __init__(self, path: str, by_word: bool = True):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
+        # Lower-case ASCII words are in their normal form already.
+        self._plain = Tokenizer.from_file(path)
+        self._plain.normalizer = normalizers.Sequence([])
         self._by_word = by_word
         self._known: dict[str, bytes] = {}
         self._bytes = 0
@@ -57,8 +60,9 @@ class WordEncoder:
         self._ends_word = np.zeros(self._tokenizer.get_vocab_size(), dtype=bool)
         self._ends_word[[i for token, i in self._tokenizer.get_vocab().items() if mark and token.endswith(mark)]] = True
 
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    def _encode(self, texts: list[str], plain: bool = False) -> list[np.ndarray]:
+        tokenizer = self._plain if plain else self._tokenizer
+        encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4") for e in encoded]
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -78,7 +82,7 @@ class WordEncoder:
         words = pc.ascii_split_whitespace(spaced)
         bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
         coded = words.flatten().dictionary_encode()
-        ids = self._ids(coded.dictionary.to_pylist())
+        ids = self._ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
         which = coded.indices.to_numpy()
         sizes = np.fromiter(map(len, ids), dtype=np.int32, count=len(ids)) // 4
         starts = np.cumsum(sizes, dtype=np.int32) - sizes
@@ -99,14 +103,15 @@ class WordEncoder:
         if self._bytes > CACHE_BYTES:
             known.clear()
             self._bytes, new = 0, words
-        letters = [w for w in new if w.isalpha()]
-        for at in range(0, len(letters), _WORDS_AT_ONCE):
-            some = letters[at : at + _WORDS_AT_ONCE]
-            joined = self._encode([" ".join(some)])[0]
-            cuts = np.flatnonzero(self._ends_word[joined]) * 4 + 4
-            if len(cuts) == len(some):
-                data, cuts = joined.tobytes(), cuts.tolist()
-                known.update(zip(some, [data[a:b] for a, b in zip([0, *cuts], cuts)]))
+        for plain in (True, False):
+            letters = [w for w in new if w.isalpha() and w.isascii() == plain]
+            for at in range(0, len(letters), _WORDS_AT_ONCE):
+                some = letters[at : at + _WORDS_AT_ONCE]
+                joined = self._encode([" ".join(some)], plain)[0]
+                cuts = np.flatnonzero(self._ends_word[joined]) * 4 + 4
+                if len(cuts) == len(some):
+                    data, cuts = joined.tobytes(), cuts.tolist()
+                    known.update(zip(some, [data[a:b] for a, b in zip([0, *cuts], cuts)]))
         alone = [w for w in new if w not in known]
         known.update((w, found.tobytes()) for w, found in zip(alone, self._encode(alone)))
         self._bytes += _ENTRY_BYTES * len(new) + sum(map(len, new))
