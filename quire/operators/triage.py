@@ -1,9 +1,9 @@
 """Triage of inbox files: type detection, routing and quarantine.
 
 Detection looks at content first: PDF and PNG signatures are matched on the
-JVM; ZIP containers are opened by a small Arrow-batched helper that only
-ever receives the bytes of files starting with 'PK' (every other row sends
-a null).  When content decides nothing, the extension does, through a fixed,
+JVM; a small Arrow-batched helper reads the directories of ZIP containers,
+which the JVM cuts from the ends of files starting with 'PK' (every other row
+sends a null).  When content decides nothing, the extension does, through a fixed,
 case-insensitive map.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import io
 import zipfile
+import zlib
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -57,29 +58,74 @@ PDF_TYPES = (PDF,)
 PDF_MAGIC = b"%PDF-"
 PNG_MAGIC = b"\x89PNG\r\n\x1a\n"
 ZIP_MAGIC = b"PK"
-
-
-def _zip_type(data: bytes | None) -> str | None:
-    if data is None:
+# Marks the record at the end of a ZIP file; with the longest comment, it starts this far from the end.
+ZIP_END = "PK\x05\x06"
+ZIP_TAIL = 22 + 65_535
+# Two records that large archives have between their directory and the end record.
+ZIP64_RECORDS = 76
+# Length of a member's header with the name "mimetype", and with up to 255 bytes that follow.
+MEMBER_HEADER = 38
+ZIP_START = MEMBER_HEADER + 255
+
+
+def _zip_type(archive: bytes | None, start: bytes | None) -> str | None:
+    """The type of a ZIP container from its directory (or all of it) and its first bytes."""
+    if archive is None:
         return None
     try:
-        with zipfile.ZipFile(io.BytesIO(data)) as zf:
+        with zipfile.ZipFile(io.BytesIO(archive)) as zf:
             names = zf.namelist()
             if any(n.startswith("word/") for n in names):
                 return DOCX
             if any(n.startswith("xl/") for n in names):
                 return XLSX
-            if "mimetype" in names:
-                return zf.read("mimetype").decode("ascii", "replace").strip() or ZIP
-            return ZIP
+            if "mimetype" not in names:
+                return ZIP
+            if start is None:
+                named = zf.read("mimetype")
+            else:
+                info = zf.getinfo("mimetype")
+                named = start[MEMBER_HEADER:MEMBER_HEADER + info.file_size]
+                if zlib.crc32(named) != info.CRC:
+                    return None
+            return named.decode("ascii", "replace").strip() or ZIP
     except Exception:
         return None
 
 
 @F.pandas_udf(StringType())
-def zip_container_type(content: pd.Series) -> pd.Series:
+def zip_container_type(archive: pd.Series, start: pd.Series) -> pd.Series:
     """MIME type of a readable ZIP container, null when it is not one."""
-    return content.map(_zip_type)
+    return pd.Series(map(_zip_type, archive, start), index=archive.index, dtype=object)
+
+
+def zip_directory(content: Column) -> Column:
+    """The end of a ZIP file from its list of members on; null if the file has no end record.
+
+    The end record is the last one in the file's last 64 KiB, and names the
+    length of the list before it.
+    """
+    tail = F.decode(F.substring(content, -ZIP_TAIL, ZIP_TAIL), "ISO-8859-1")
+    record = F.substring_index(tail, ZIP_END, -1)
+    size = sum(F.ascii(F.substring(record, 9 + k, 1)).cast("bigint") * 256**k for k in range(4))
+    length = F.length(record) + len(ZIP_END) + size + ZIP64_RECORDS
+    # A length beyond the file stands for all of it.
+    length = F.least(length, F.length(content).cast("bigint")).cast("int")
+    return F.when(tail.contains(ZIP_END), F.substring(content, -length, length))
+
+
+def _zip_parts(content: Column) -> tuple[Column, Column]:
+    """What Python needs of a ZIP file to tell its type.
+
+    That is its directory and its first bytes, where office formats name
+    their type.  Only a file that names it elsewhere goes there whole.
+    """
+    directory = zip_directory(content)
+    header = F.substring(content, 1, MEMBER_HEADER)
+    # Signature, version, flags (no sizes after the data), no compression, up to 255 bytes, and the name.
+    plain_first = F.hex(header).rlike(rf"^504B0304.{{5}}[0-7]..0000.{{24}}..00000008000000{b'mimetype'.hex().upper()}$")
+    elsewhere = F.decode(directory, "ISO-8859-1").contains("mimetype") & ~plain_first
+    return F.when(elsewhere, content).otherwise(directory), F.when(~elsewhere, F.substring(content, 1, ZIP_START))
 
 
 def _starts(content: Column, magic: bytes) -> Column:
@@ -96,7 +142,7 @@ def extension_type(file_name: Column) -> Column:
 def detect_mime(files: DataFrame) -> DataFrame:
     """Add ``mime_type`` and ``from_content`` to ``(uri, file_name, content, ...)``."""
     content = F.col("content")
-    zipped = zip_container_type(F.when(_starts(content, ZIP_MAGIC), content))
+    zipped = zip_container_type(*_zip_parts(F.when(_starts(content, ZIP_MAGIC), content)))
     by_content = (
         F.when(_starts(content, PDF_MAGIC), F.lit(PDF))
         .when(_starts(content, PNG_MAGIC), F.lit(PNG))
