@@ -58,8 +58,8 @@ def sheet_kind(sheet: Column) -> Column:
     )
 
 
-def table_name(sheet: Column) -> Column:
-    return F.concat(F.lit("sheet_"), sheet)
+def table_name(sheet: Column, prefix: str = "sheet_") -> Column:
+    return F.concat(F.lit(prefix), sheet)
 
 
 def classify_sheets(sheets: DataFrame) -> DataFrame:
@@ -181,11 +181,13 @@ class Recovery:
     above it, the joins are salted so a hot sheet spreads over many tasks.
     """
 
-    def __init__(self, sheets: DataFrame, cells: DataFrame, broadcast_rows: int = 500_000, materialize: bool = True):
+    def __init__(self, sheets: DataFrame, cells: DataFrame, broadcast_rows: int = 500_000, materialize: bool = True,
+                 prefix: str = "sheet_"):
         self.sheets = sheets
         self.cells = cells
         self.broadcast_rows = broadcast_rows
         self.materialize = materialize
+        self.prefix = prefix
         self.dcells = data_cells(cells)
         self.data_sheets = data_sheets(sheets)
         self._headers = None
@@ -259,7 +261,7 @@ class Recovery:
         """Per data sheet: bounds, ``loaded`` and ``table_name``."""
         loaded = F.col("header_row").isNotNull() & (F.col("width") >= 2) & (F.col("n_rows") > 0)
         return self.headers.withColumn("loaded", loaded).withColumn(
-            "table_name", F.when(loaded, table_name(F.col("sheet")))
+            "table_name", F.when(loaded, table_name(F.col("sheet"), self.prefix))
         )
 
     @property

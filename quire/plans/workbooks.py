@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.operators import profile, tables
+from quire.operators import profile, search, tables
+from quire.operators.partitioning import salted_join
 from quire.operators.tables import SHEET_KEY, Recovery
 from quire.sources.tables import read_table
 
@@ -370,3 +371,16 @@ def profile_workbooks(spark: SparkSession, root: str) -> DataFrame:
 
 def schema_cards(spark: SparkSession, root: str) -> DataFrame:
     return profile.schema_cards(workbook_records(recovery(spark, root)))
+
+
+def choose_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """The workbook whose schema card answers each question best, with that card.
+
+    Cards are ranked like chunks in full-text search; questions that share no
+    word with any card have no row.
+    """
+    cards = schema_cards(spark, root).checkpoint()
+    texts = cards.select("uri", F.lit(0).alias("index"), F.col("card").alias("text"))
+    best = search.search(read_table(spark, root, "questions"), texts, best=1)
+    # Many questions may choose one workbook.
+    return salted_join(best, cards, ["uri"], spread_by=F.col("question_id")).select("question_id", "uri", "score", "card")

@@ -17,8 +17,10 @@ _BLOCKS = {"p", "div", "blockquote", "pre", "section", "article", "header", "foo
            "body", "dl", "dt", "dd", "figure", "figcaption", "form", "hr"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _EMPHASIS = {"b": "**", "strong": "**", "i": "*", "em": "*"}
-_RAW = {"script", "style"}
-_HIDDEN = {"noscript", "template"}
+RAW = {"script", "style"}
+HIDDEN = {"noscript", "template"}
+# Elements around which a cell's text has white space.
+BREAKS = _BLOCKS | _HEADINGS | {"br", "li", "ul", "ol"}
 _WS = re.compile(r"\s+")
 _TITLE = re.compile(r"<title\b[^>]*>", re.I)
 
@@ -88,9 +90,9 @@ class _Markdown(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag == "title" and self.title is None:
             self.title, self.in_title = [], True
-        elif tag in _RAW:
+        elif tag in RAW:
             self.raw = True
-        elif tag in _HIDDEN:
+        elif tag in HIDDEN:
             self.hidden.append((tag, len(self.blocks), list(self.text), list(self.marks)))
         elif tag in _HEADINGS:
             self._end_block()
@@ -130,9 +132,9 @@ class _Markdown(HTMLParser):
     def handle_endtag(self, tag):
         if tag == "title":
             self.in_title = False
-        elif tag in _RAW:
+        elif tag in RAW:
             self.raw = False
-        elif tag in _HIDDEN:
+        elif tag in HIDDEN:
             if self.hidden and self.hidden[-1][0] == tag:
                 _, n_blocks, self.text, self.marks = self.hidden.pop()
                 del self.blocks[n_blocks:]
@@ -182,15 +184,19 @@ class _Markdown(HTMLParser):
             self.text.append(data)
 
 
+def close_title(text: str) -> str:
+    """The page with an unclosed title ending at the next tag, instead of swallowing the page."""
+    opened = _TITLE.search(text)
+    if not opened or "</title" in text[opened.end():].lower():
+        return text
+    end = text.find("<", opened.end())
+    return text[:end] + "</title>" + text[end:] if end >= 0 else text + "</title>"
+
+
 def read_html(text: str) -> tuple[str | None, str]:
     """``(title, markdown)`` of an HTML page."""
-    opened = _TITLE.search(text)
-    if opened and "</title" not in text[opened.end():].lower():
-        # An unclosed title ends at the next tag instead of swallowing the page.
-        end = text.find("<", opened.end())
-        text = text[:end] + "</title>" + text[end:] if end >= 0 else text + "</title>"
     page = _Markdown()
-    page.feed(text)
+    page.feed(close_title(text))
     page.close()
     page._end_row()
     page._end_table()
