@@ -94,3 +94,28 @@ def watch_inbox(spark: SparkSession, root: str) -> DataFrame:
     )
     return old.join(new, "uri", "full").select("uri", change.alias("change")).join(
         seen_files(base).read(spark).drop("modified_at"), "uri", "left")
+
+
+def changed_texts(chunks: BatchStore, spark: SparkSession, batch_id: int) -> DataFrame:
+    """Chunk texts that are stored only since a batch (``embed``) or only before it (``drop``).
+
+    ``n_chunks`` counts the chunks with that text.  Both states are counted in
+    one aggregation, so a text that very many chunks share is combined in every
+    task first.
+    """
+    before, after = chunks.read(spark, before=batch_id), chunks.read(spark, before=batch_id + 1)
+    states = before.select("text", F.lit(1).alias("old"), F.lit(0).alias("new")).unionByName(
+        after.select("text", F.lit(0).alias("old"), F.lit(1).alias("new")))
+    counted = states.groupBy("text").agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+    return counted.filter("old = 0 or new = 0").select(
+        "text", F.when(F.col("old") == 0, "embed").otherwise("drop").alias("change"), (F.col("old") + F.col("new")).alias("n_chunks")
+    )
+
+
+def embedding_changes(spark: SparkSession, root: str) -> DataFrame:
+    """After two polls of the inbox, a week apart: texts that need an embedding, and those that no longer do."""
+    base, allowed = store_path(spark, "embedding_changes", uuid.uuid4().hex), read_table(spark, root, "mime_allow")
+    poll(spark, read_table(spark, root, "inbox"), allowed, base)
+    # A poll without work stores nothing, and so changes nothing.
+    number = poll(spark, read_table(spark, root, "inbox_later"), allowed, base)
+    return changed_texts(Outputs(os.path.join(base, "outputs")).chunks, spark, number)
