@@ -24,6 +24,16 @@ AROUND_TEXT = frozenset(
     "masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promoted related "
     "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Those of them that never name the text of an article, however long it is.
+NEVER_ARTICLE = frozenset(
+    "ad ads advert adverts advertisement breadcrumb breadcrumbs consent cookie cookies login newsletter notice notices "
+    "pager pagination popup promo signup sponsor sponsored subscribe".split()
+)
+# Words that may follow such a word in a name without changing what it is about.
+LAYOUT = frozenset(
+    "area articles bar block body bottom box btn button buttons container content grid group inner item items left link "
+    "links list news outer panel posts right row section stories top wrap wrapper".split()
+)
 COMMENTS = frozenset("comment comments disqus replies reply respond".split())
 # Elements that stand on lines of their own.
 BLOCKS = frozenset(
@@ -34,9 +44,7 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CORE = frozenset(("article", "main"))
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-# Characters outside links from which a text is long enough to stand against its element's name.
-LONG_TEXT = 200
-# What is left of the density of such an element.
+# What is left of the density of an element that is named like surroundings.
 NAMED_SHARE = 0.1
 # Start tags that end an open element of these kinds before them.
 _ENDS = {
@@ -48,15 +56,22 @@ _NAME_WORDS = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
 
 
 def _around(attrs: list[tuple[str, str | None]]) -> frozenset[str]:
-    """The words of an element's names that mark surroundings.
+    """The words by which an element's names mark surroundings.
 
-    All words for comments count as ``comments``; ``hidden`` stands for the attribute.
+    A name is about its last word that is not one of layout: ``cookie-bar`` is
+    about cookies, ``related-work`` is about work.  ``maybe`` stands for words
+    that a name is not about, ``comments`` for all words for comments and
+    ``hidden`` for the attribute.
     """
-    names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-    words = {w.lower() for w in _NAME_WORDS.findall(names)}
-    found = words & AROUND_TEXT
-    if words & COMMENTS:
-        found.add("comments")
+    found = set()
+    for name in " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).split():
+        words = [w.lower() for w in _NAME_WORDS.findall(name)]
+        about = [w for w in words if w not in LAYOUT][-1:]
+        found.update(AROUND_TEXT.intersection(about))
+        if not AROUND_TEXT.isdisjoint(words[:-1]):
+            found.add("maybe")
+        if not COMMENTS.isdisjoint(words):
+            found.add("comments")
     if any(k == "hidden" for k, _ in attrs):
         found.add("hidden")
     return frozenset(found)
@@ -129,12 +144,14 @@ class _Page(HTMLParser):
 def _dropped(page: _Page) -> tuple[list[bool], list[bool]]:
     """Which elements belong to the surroundings, and which others are named as if they did.
 
-    A name condemns an element only if its text is short or mostly links, and
-    never one that holds a heading of the first level or the article: page
-    containers are often named after what they hold besides it.  A word by
-    which several elements with most of the page's text are named says nothing
-    on that page.  Readers' comments go at any length if there is other text;
-    single comments may be articles too, and save nothing.
+    Names count for nothing where an element holds a heading of the first level
+    or the article: page containers are often named after what they hold
+    besides it.  Else an element goes if it is mostly links, or if its name is
+    about surroundings and the article is elsewhere, or it has less than half
+    of the article's text; notices, adverts and the like go at any length if
+    other text is left.  A word by which several elements with most of the
+    page's text are named says nothing on that page.  Readers' comments go if
+    there is other text; single comments may be articles too, and save nothing.
     """
     size = len(page.tags)
     core = [2 if t == "h1" or t == "main" else int(t == "article" and not a) for t, a in zip(page.tags, page.around)]
@@ -160,19 +177,25 @@ def _dropped(page: _Page) -> tuple[list[bool], list[bool]]:
                 n, chars = uses.get(word, (0, 0))
                 uses[word] = n + 1, chars + plain[k]
             above[k] |= page.around[k]
-    usual = {w for w, (n, chars) in uses.items() if n > 1 and 2 * chars > plain[0]} - {"comments", "hidden"}
+    usual = {w for w, (n, chars) in uses.items() if n > 1 and 2 * chars > plain[0]} - {"comments", "hidden", "maybe"}
     besides = plain[0] - uses.get("comments", (0, 0))[1]
 
-    drop, named = [False] * size, [False] * size
+    marked = [t in CORE and not a and not n for t, a, n in zip(page.tags, page.around, never)]
+    elsewhere = any(marked)
+    drop, named, article = [False] * size, [False] * size, [0] * size
     for k in range(1, size):
         up, words = page.parent[k], page.around[k] - usual
         drop[k], named[k] = drop[up] or never[k], named[up]
+        article[k] = k if marked[k] else article[up]
         if drop[k] or not (words or page.tags[k] == "header") or core[k] >= 1 + ("comments" in words):
             continue
-        short = plain[k] < LONG_TEXT and page.tags[k] not in HEADINGS
-        unread = "hidden" in words or ("comments" in words and besides >= LONG_TEXT)
-        drop[k] = unread or short or links[k] > plain[k]
-        named[k] = named[k] or 2 * plain[k] < plain[0]
+        about = page.tags[k] not in HEADINGS and (page.tags[k] == "header" or not words <= {"comments", "hidden", "maybe"})
+        rest = plain[article[k]] - plain[k]
+        outside = elsewhere and not article[k]
+        unread = "hidden" in words or ("comments" in words and besides > 0)
+        surrounds = about and (outside or plain[k] < rest or (rest > 0 and not words.isdisjoint(NEVER_ARTICLE)))
+        drop[k] = unread or surrounds or links[k] > plain[k]
+        named[k] = named[k] or (about and 2 * plain[k] < plain[0])
     return drop, named
 
 

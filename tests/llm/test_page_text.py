@@ -47,7 +47,24 @@ PAGES = {
         f'<article><h2 class="section-header">Part</h2><div class="notice">{LONG}</div><p>x = <math><mi>y</mi></math></p>'
         f'<div class="promo">No</div><div class="related">{"<a href=a>Another story</a> " * 30}</div>'
         f'<div class="comments">{LONG}</div></article>',
-        f"Part\n\n{TEXT}\n\nx = y",
+        "Part\n\nx = y",
+    ),
+    "names that are not about what they mention": (
+        f'<article><p>{LONG}</p><p class="related-work">Earlier work.</p><p id="share-price">It fell.</p>'
+        '<p class="ad-hoc">No plan.</p><p class="acme-ad">Buy!</p><p class="cookie-bar">Fine?</p></article>',
+        f"{TEXT}\n\nEarlier work.\n\nIt fell.\n\nNo plan.",
+    ),
+    "short article under long comments": (
+        f'<div><p>The whole story.</p></div><div class="comments"><p>{LONG * 3}</p><p>{LONG}</p></div>',
+        "The whole story.",
+    ),
+    "short marked article beside a long notice": (
+        f'<div class="cookie-notice"><p>{LONG * 3}</p></div><article><p>The whole story.</p></article>',
+        "The whole story.",
+    ),
+    "article in one block of a page builder": (
+        f'<article><h2>Part</h2><div class="builder-widget"><p>{LONG}</p></div></article>',
+        f"Part\n\n{TEXT}",
     ),
     "densest part of a page without marked articles": (
         '<div>Menu <a href="a">one</a> <a href="b">two</a></div><div><p>First long paragraph of the story.</p>'
