@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quire.llm.rows import join_small, whole_key
+from quire.llm.rows import free_names, join_small, whole_key
 
 # Sources weigh as their number of documents to this power: below 1, small
 # sources are repeated and large ones thinned.
@@ -57,25 +57,26 @@ def mix_sources(
     equal counts, a null id counts like any other value.  A ``copy`` column of
     the input is replaced.
     """
-    sizes = docs.groupBy(whole_key(source_col).alias("_source")).agg(F.count(F.lit(1)).alias("_n"))
+    key, upto, count, place = free_names(docs, "source_key", "upto", "count", "place")
+    sizes = docs.groupBy(whole_key(source_col).alias(key)).agg(F.count(F.lit(1)).alias("n"))
     weights = power_weights(docs, source_col) if weights is None else weights
-    weights = weights.select(whole_key("source").alias("_source"), F.col("weight").cast("double").alias("_weight"))
-    rated = sizes.join(weights.filter("_weight > 0"), "_source")
-    size, total = rated.agg(F.sum("_n"), F.sum("_weight")).first()
-    wanted = F.lit(float(size or 0) if rows is None else float(rows)) * F.col("_weight") / F.lit(total or 1.0)
-    rates = rated.select("_source", _cumulative(wanted / F.col("_n")).alias("_upto"))
+    weights = weights.select(whole_key("source").alias(key), F.col("weight").cast("double").alias("weight"))
+    rated = sizes.join(weights.filter("weight > 0"), key)
+    size, total = rated.agg(F.sum("n"), F.sum("weight")).first()
+    wanted = F.lit(float(size or 0) if rows is None else float(rows)) * F.col("weight") / F.lit(total or 1.0)
+    rates = rated.select(key, _cumulative(wanted / F.col("n")).alias(upto))
 
     columns = [F.col(f"`{c}`") for c in docs.columns if c.lower() != "copy"]
-    keyed = docs.select(*columns, whole_key(source_col).alias("_source"))
+    keyed = docs.select(*columns, whole_key(source_col).alias(key))
     drawn = _uniform(F.lit(seed), F.col(id_col))
-    counted = join_small(keyed, rates, ["_source"], spread_by=F.col(id_col)).withColumn(
-        "_count", F.size(F.filter("_upto", lambda p: p <= drawn))
+    counted = join_small(keyed, rates, [key], spread_by=F.col(id_col)).withColumn(
+        count, F.size(F.filter(upto, lambda p: p <= drawn))
     )
-    copies = counted.filter("_count > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_count"))))
-    place = F.xxhash64(F.lit(seed + 1), F.col(id_col), F.col("copy"))
+    copies = counted.filter(F.col(count) > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col(count))))
+    shuffled = F.xxhash64(F.lit(seed + 1), F.col(id_col), F.col("copy"))
     return (
-        copies.select(*columns, "copy", place.alias("_place"))
-        .repartition("_place")
-        .sortWithinPartitions("_place")
-        .drop("_place")
+        copies.select(*columns, "copy", shuffled.alias(place))
+        .repartition(place)
+        .sortWithinPartitions(place)
+        .drop(place)
     )

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quire.llm.rows import join_small, whole_key
+from quire.llm.rows import free_names, join_small, whole_key
 from quire.llm.scratch import Scratch
 from quire.llm.texts import body, map_batches
 
@@ -105,7 +105,8 @@ def _fit(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, rows: i
         for batch in batches:
             yield {"good": batch["good"], "x": [features(t.as_py()) for t in batch["body"]]}
 
-    found = map_batches(texts.join(sample, "doc_id"), run, "good double, x array<double>").toArrow()
+    # At most ``rows`` ids go to every executor, so the texts stay where they are.
+    found = map_batches(texts.join(F.broadcast(sample), "doc_id"), run, "good double, x array<double>").toArrow()
     x = np.array(found["x"].to_pylist(), dtype=float).reshape(-1, len(features(b"")))
     return Classifier.fit(x, found["good"].to_numpy())
 
@@ -115,16 +116,16 @@ def _shrunk(found: Column, n: Column, parent: Column, strength: Column) -> Colum
     return (found + strength * parent) / (n + strength)
 
 
-def site_posteriors(sections: DataFrame) -> DataFrame:
-    """``(site, section, site_good)`` from each site section's number ``n`` of
-    documents and sum ``good`` of their probabilities.
+def site_counts(sections: DataFrame) -> DataFrame:
+    """One row per site section with all that its posterior needs, as a struct ``counts``.
 
-    The shares are shrunk twice: each site towards the share over all
-    documents, each section towards its site.  The pull is that of the Beta
-    distribution whose variance equals the variance between sites (or
-    sections), so sparse ones say little and like ones agree.
+    ``sections (site, section, good, n)`` holds each section's number of
+    documents and the sum of their probabilities.  Shares are drawn towards
+    their parents' with the pull of the Beta distribution whose variance equals
+    the variance between sites (or sections), so sparse ones say little and
+    like ones agree.
     """
-    sites = sections.groupBy("site").agg(F.sum("good").alias("site_sum"), F.sum("n").alias("site_n"))
+    sites = sections.groupBy("site").agg(F.sum("good").alias("site_good"), F.sum("n").alias("site_n"))
 
     def pull(table: DataFrame, good: str, n: str) -> tuple[float, float]:
         row = table.agg(F.sum(good).alias("s"), F.sum(n).alias("n"), F.count(F.lit(1)).alias("k")).first()
@@ -135,12 +136,25 @@ def site_posteriors(sections: DataFrame) -> DataFrame:
         between = apart / rows - within * row["k"] / rows
         return mean, min(max(within / max(between, 1e-6) - 1, 10.0), 10_000.0)
 
-    share, site_pull = pull(sites, "site_sum", "site_n")
+    share, site_pull = pull(sites, "site_good", "site_n")
     _, section_pull = pull(sections, "good", "n")
-    sites = sites.withColumn("parent", _shrunk(F.col("site_sum"), F.col("site_n"), F.lit(share), F.lit(site_pull)))
-    good = _shrunk(F.col("good"), F.col("n"), F.col("parent"), F.lit(section_pull))
-    bounded = F.greatest(F.lit(SITE_RANGE[0]), F.least(F.lit(SITE_RANGE[1]), good))
-    return sections.join(sites, "site").select("site", "section", bounded.alias("site_good"))
+    counts = F.struct(
+        "good", "n", "site_good", "site_n",
+        F.lit(share).alias("share"), F.lit(site_pull).alias("site_pull"), F.lit(section_pull).alias("section_pull"),
+    )
+    return sections.join(sites, "site").select("site", "section", counts.alias("counts"))
+
+
+def site_posterior(counts: Column, own: Column) -> Column:
+    """Expected quality of a document from the other documents of its site section.
+
+    ``own`` is the document's own probability, which is left out: it is judged
+    by its text already.  The section's share is drawn towards its site's, and
+    that towards the share over all documents.
+    """
+    parent = _shrunk(counts["site_good"] - own, counts["site_n"] - 1, counts["share"], counts["site_pull"])
+    good = _shrunk(counts["good"] - own, counts["n"] - 1, parent, counts["section_pull"])
+    return F.greatest(F.lit(SITE_RANGE[0]), F.least(F.lit(SITE_RANGE[1]), good))
 
 
 def grade_documents(
@@ -155,8 +169,8 @@ def grade_documents(
     """The rows of ``docs`` with a struct column ``grade``.
 
     ``grade.evidence`` is the text classifier's log-likelihood ratio,
-    ``grade.site_good`` the shrunk share of good documents in the row's
-    section of its site, ``grade.quality`` their combination by Bayes' rule,
+    ``grade.site_good`` the shrunk share of good ones among the other documents
+    in the row's section of its site, ``grade.quality`` their combination by Bayes' rule,
     and ``grade.keep`` whether that reaches 0.5.  ``labels (doc_id, quality)``
     trains the classifier on at most ``training_rows`` rows; all documents
     count towards their sites.
@@ -176,24 +190,26 @@ def grade_documents(
         return pd.Series(found)
 
     columns = [F.col(f"`{c}`") for c in docs.columns if c.lower() != "grade"]
-    keys = [whole_key(site).alias("_site"), whole_key(section).alias("_section")]
-    scored = docs.select(*columns, *keys, evidence_of(body(text_col)).alias("_evidence"))
+    site_key, section_key, found, counts = free_names(docs, "site_key", "section_key", "evidence", "counts")
+    keys = [whole_key(site).alias(site_key), whole_key(section).alias(section_key)]
+    scored = docs.select(*columns, *keys, evidence_of(body(text_col)).alias(found))
 
     prior = float(np.log(model.prior / (1 - model.prior)))
-    chance = 1 / (1 + F.exp(-F.col("_evidence") - prior))
-    sections = scored.groupBy(F.col("_site").alias("site"), F.col("_section").alias("section")).agg(
+    evidence = F.col(found)
+    chance = 1 / (1 + F.exp(-evidence - prior))
+    sections = scored.groupBy(F.col(site_key).alias("site"), F.col(section_key).alias("section")).agg(
         F.sum(chance).alias("good"), F.count(F.lit(1)).alias("n")
     )
     sections = Scratch(docs.sparkSession, "quality").table(sections, "sections")
-    sites = site_posteriors(sections).toDF("_site", "_section", "_site_good")
+    sites = site_counts(sections).toDF(site_key, section_key, counts)
 
-    odds = F.col("_evidence") + F.log(F.col("_site_good") / (1 - F.col("_site_good")))
-    quality = 1 / (1 + F.exp(-odds))
+    site_good = site_posterior(F.col(counts), chance)
+    quality = 1 / (1 + F.exp(-evidence - F.log(site_good / (1 - site_good))))
     grade = F.struct(
-        F.col("_evidence").alias("evidence"),
-        F.col("_site_good").alias("site_good"),
+        evidence.alias("evidence"),
+        site_good.alias("site_good"),
         quality.alias("quality"),
         (quality >= KEEP_FROM).alias("keep"),
     )
-    graded = join_small(scored, sites, ["_site", "_section"], spread_by=F.col(id_col))
+    graded = join_small(scored, sites, [site_key, section_key], spread_by=F.col(id_col))
     return graded.select(*columns, grade.alias("grade"))

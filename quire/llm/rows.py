@@ -18,6 +18,16 @@ def whole_key(column: str) -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col(f"`{column}`").cast("string")), F.lit(""))
 
 
+def free_names(rows: DataFrame, *names: str) -> list[str]:
+    """The names, each lengthened until no column of ``rows`` has it."""
+    taken, free = {c.lower() for c in rows.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        free.append(name)
+    return free
+
+
 def join_small(rows: DataFrame, facts: DataFrame, keys: list[str], spread_by: Column) -> DataFrame:
     """Inner join of ``rows`` to the facts of their keys, which are unique there.
 

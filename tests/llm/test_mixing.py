@@ -37,3 +37,11 @@ def test_odd_rows(texts, text_rows):
     assert {r["doc_id"] for r in mixed.collect()} <= {r[0] for r in text_rows}
     assert mixing.mix_sources(texts.limit(0)).count() == 0
     assert mixing.mix_sources(texts, mixing.power_weights(texts).filter("false")).count() == 0
+
+
+def test_columns_named_like_intermediate_ones_are_kept(texts):
+    named = texts.selectExpr("*", "'a' AS source_key", "'b' AS upto", "'c' AS count", "'d' AS place", "'e' AS n", "'f' AS weight")
+    mixed = mixing.mix_sources(named)
+    assert mixed.columns == [*named.columns, "copy"]
+    assert mixed.drop(*named.columns[-6:]).exceptAll(mixing.mix_sources(texts)).isEmpty()
+    assert {tuple(r)[-7:-1] for r in mixed.collect()} == {tuple("abcdef")}
