@@ -2,8 +2,8 @@
 
 Windows of an item's length slide over each document and get a SimHash
 fingerprint.  An index over eight blocks of the items' fingerprints returns
-every item within ``RADIUS`` bits of a window, and the exact similarity of
-their weighted word shingles decides.
+every item of that length within ``RADIUS`` bits of a window, and the exact
+similarity of their weighted word shingles decides.
 """
 
 from __future__ import annotations
@@ -68,13 +68,13 @@ def _rolling(words: list[bytes], size: int) -> np.ndarray:
 
 @dataclass
 class ItemIndex:
-    """The items of one pass, indexed by the blocks of their fingerprints."""
+    """The items of one pass, indexed by their lengths and the blocks of their fingerprints."""
 
     ids: list = field(default_factory=list)
     weights: list[Counter] = field(default_factory=list)
     prints: list[int] = field(default_factory=list)
     lengths: list[int] = field(default_factory=list)
-    blocks: dict[tuple[int, int], list[int]] = field(default_factory=dict)
+    blocks: dict[tuple[int, int, int], list[int]] = field(default_factory=dict)
     runs: dict[int, np.ndarray] = field(default_factory=dict)
     places: dict[tuple[int, int], list[tuple[int, int]]] = field(default_factory=dict)
 
@@ -92,7 +92,7 @@ class ItemIndex:
             index.lengths.append(len(words))
             for block, value in enumerate(index.prints[-1].to_bytes(8, "little")):
                 for change in _NEAR:
-                    index.blocks.setdefault((block, value ^ change), []).append(n)
+                    index.blocks.setdefault((len(words), block, value ^ change), []).append(n)
             size = min(len(words), SHINGLE_WORDS)
             for at, run in enumerate(_rolling(words, size).tolist()):
                 index.places.setdefault((size, run), []).append((n, at))
@@ -100,11 +100,11 @@ class ItemIndex:
             index.runs[size] = np.array(sorted(run for s, run in index.places if s == size), dtype=np.uint64)
         return index
 
-    def near(self, fingerprint: int) -> set[int]:
-        """All items within RADIUS bits.  Some block of theirs differs in RADIUS // 8 bits at most."""
+    def near(self, length: int, fingerprint: int) -> set[int]:
+        """All items of ``length`` words within RADIUS bits.  Some block of theirs differs in RADIUS // 8 bits at most."""
         found = set()
         for block, value in enumerate(fingerprint.to_bytes(8, "little")):
-            found.update(self.blocks.get((block, value), ()))
+            found.update(self.blocks.get((length, block, value), ()))
         return {n for n in found if (self.prints[n] ^ fingerprint).bit_count() <= RADIUS}
 
     def find(self, text: bytes) -> Iterator[tuple[int, int, float]]:
@@ -132,8 +132,8 @@ class ItemIndex:
         best: dict[int, tuple[float, int]] = {}
         for start, length in windows:
             weights = shingles(words[start : start + length])
-            for n in self.near(_print(weights)):
-                alike = similarity(weights, self.weights[n]) if self.lengths[n] == length else 0.0
+            for n in self.near(length, _print(weights)):
+                alike = similarity(weights, self.weights[n])
                 if alike >= SIMILARITY:
                     best[n] = max(best.get(n, (0.0, 0)), (alike, -start))
         for n, (alike, start) in best.items():

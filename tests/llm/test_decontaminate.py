@@ -1,3 +1,5 @@
+import random
+
 from quire.llm import decontaminate
 from quire.llm.texts import plain_words
 from tests.llm.conftest import prose
@@ -47,6 +49,22 @@ def test_finds_what_comparing_all_windows_finds(spark):
     assert sum(r["doc_id"] == 10 and r["item_id"] == 1 for r in found) == 2
 
 
+def test_index_returns_all_items_of_a_length_within_the_radius():
+    index = decontaminate.ItemIndex.build([(k, prose(k, 20 + k % 3).encode()) for k in range(300)])
+    pick, seen = random.Random(1), 0
+    for n, known in enumerate(index.prints):
+        changed = known
+        for bit in pick.sample(range(64), pick.randrange(decontaminate.RADIUS + 1)):
+            changed ^= 1 << bit
+        near = {
+            k for k, (p, size) in enumerate(zip(index.prints, index.lengths))
+            if size == index.lengths[n] and (p ^ changed).bit_count() <= decontaminate.RADIUS
+        }
+        assert n in near and index.near(index.lengths[n], changed) == near
+        seen += len(near) > 1
+    assert seen
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
