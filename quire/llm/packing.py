@@ -247,7 +247,7 @@ def _encoded(docs: DataFrame, tokenizer: str, by_word: bool, end_id: int, window
 
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), body("text").alias("body"))
     schema = "doc_id bigint, shard bigint, size bigint, number bigint, whole bigint, tokens binary"
-    return map_batches(rows, run, schema)
+    return map_batches(rows, run, schema, encodes=True)
 
 
 def _number_shards(held: DataFrame, folder: str, window: int) -> None:

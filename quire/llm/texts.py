@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quire.llm.word_encoder import release_encoders
 from quire.session import apply_recommended_conf
 
 # Lower-cases A-Z, keeps a-z, 0-9 and everything beyond ASCII, and turns all
@@ -38,12 +39,18 @@ def body(text: str | Column) -> Column:
 
 
 def map_batches(
-    df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema: str
+    df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema: str, encodes: bool = False
 ) -> DataFrame:
-    """``mapInArrow`` for functions that yield plain dicts of columns."""
+    """``mapInArrow`` for functions that yield plain dicts of columns.
+
+    Python workers outlive their tasks, and remember words for the next task
+    that ``encodes`` texts; any other task frees that memory first.
+    """
     apply_recommended_conf(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not encodes:
+            release_encoders()
         for columns in fn(batches):
             yield pa.RecordBatch.from_pydict(columns)
 

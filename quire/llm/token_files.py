@@ -119,7 +119,7 @@ def write_tokens(
     rows = rows.withColumn("tie", F.xxhash64("body"))
     ordered = rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie").drop("tie")
     shards = scratch.table(
-        map_batches(ordered, run, "shard bigint, n_docs bigint, n_tokens bigint, lengths binary"), "shards"
+        map_batches(ordered, run, "shard bigint, n_docs bigint, n_tokens bigint, lengths binary", encodes=True), "shards"
     )
 
     # One short row per shard, so a single task may order them.

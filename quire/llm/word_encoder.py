@@ -122,7 +122,14 @@ _encoders: dict[tuple[str, bool], WordEncoder] = {}
 
 
 def shared_encoder(path: str, by_word: bool = True) -> WordEncoder:
-    """One encoder for each Python worker, kept over its tasks."""
+    """One encoder for each Python worker, kept over its tasks until one runs that does not encode."""
     if (path, by_word) not in _encoders:
         _encoders[path, by_word] = WordEncoder(path, by_word)
     return _encoders[path, by_word]
+
+
+def release_encoders() -> None:
+    """Give back the memory of this Python worker's encoders, for the tasks of other work."""
+    if _encoders:
+        _encoders.clear()
+        pa.default_memory_pool().release_unused()

@@ -27,3 +27,10 @@ def test_groups_hold_every_text_once():
     texts = pa.array([b"a" * n for n in (0, 5, 100, 0, 1, 1, 0)])
     assert [len(g) for g in word_encoder.text_groups(texts, limit=6)] == [2, 1, 4]
     assert list(word_encoder.text_groups(texts[:0])) == []
+
+
+def test_released_encoders_are_made_anew(monkeypatch):
+    monkeypatch.setattr(word_encoder, "_encoders", {("path", True): "encoder"})
+    assert word_encoder.shared_encoder("path") == "encoder"
+    word_encoder.release_encoders()
+    assert not word_encoder._encoders
