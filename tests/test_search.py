@@ -28,3 +28,10 @@ def test_equal_chunks_rank_by_address_and_index(spark):
     assert [(r.uri, r["index"]) for r in rows] == expected * 2
     assert len({r.score for r in rows}) == 1
     assert search.search(questions, chunks.limit(0)).count() == 0
+
+
+def test_a_part_passes_on_one_card_for_each_question():
+    # The fixed wording of schema cards is in all of them.
+    cards = pa.table({"uri": ["b", "a", "c"], "index": pa.array([0] * 3, pa.int32()), "words": [["workbook", "x"]] * 3})
+    terms = pa.table({"query": [1, 2], "word": ["workbook", "x"], "rarity": [0.1, 0.1]})
+    assert search._ranker(1, 2.0)(cards, terms).to_pydict()["uri"] == ["a", "a"]
