@@ -5,6 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from quire.plans import sql
+from quire.sources.store import BatchStore
 
 
 def test_outcomes_add_up_to_the_requests(spark, small):
@@ -37,3 +38,13 @@ def test_equal_texts_run_once_and_count_for_each_request(spark, small, monkeypat
     expected = {k: (uri, *[("ok", 1), ("error", None)][k % 2]) if k < 8 else (None, "error", None) for k in range(10)}
     assert len(found) == 10 and got == expected
     assert all("DIVIDE_BY_ZERO" in r.error for r in found if r.uri and r.outcome == "error")
+
+
+def test_a_store_of_one_batch_is_read_without_its_commits(spark, tmp_path):
+    store = BatchStore(str(tmp_path), "uri string, n int")
+    assert store.only_batch(spark) is None
+    for batch_id, rows, only in [(3, [("a", 1)], 3), (4, [("b", 2)], None), (5, [("a", 3), ("b", 4)], 5)]:
+        written = spark.createDataFrame(rows, "uri string, n int")
+        store.write(written, written, batch_id)
+        assert store.only_batch(spark) == only
+    assert sorted(map(tuple, store.read_batch(spark, 5).collect())) == sorted(map(tuple, store.read(spark).collect()))
