@@ -2,6 +2,7 @@
 
 import time
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from quire.functions.text import is_blank, py_strip
@@ -44,3 +45,14 @@ def test_status_without_its_field_is_no_success(spark):
     sidecars = spark.createDataFrame(rows, "uri string, doc_name string, batch_id long, status_json string, metadata_json string")
     sidecars = sidecars.withColumn("written_at", F.current_timestamp())
     assert ingest_outcomes(sidecars).first()["succeeded"] is False
+
+
+def test_python_gets_many_files_in_batches_of_bounded_size(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    files = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("x"), 1 << 20).cast("binary").alias("content"))
+    found = [r.size for r in files.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) >= 40 << 20
+    assert max(found) < 12 << 20
