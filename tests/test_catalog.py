@@ -1,6 +1,7 @@
 """Published tables, read back through the catalog (the workbooks are made up)."""
 
 from quire.plans import ingest
+from quire.sources import catalog
 from quire.sources.catalog import workbook_database
 from quire.sources.outputs import Outputs
 
@@ -42,3 +43,29 @@ def test_tables_are_in_the_catalog_with_their_comments(spark, tmp_path):
     assert [(r.table_name, r.table_comment, r.n_rows) for r in found] == [("sheet_1", "Sheet 1", 1)]
     assert [t.name for t in spark.catalog.listTables(database) if not t.isTemporary] == ["sheet_1"]
     assert [tuple(r) for r in spark.table(f"{database}.sheet_1").collect()] == [(2025, 3)]
+
+
+def test_publishing_more_workbooks_takes_no_more_jobs(spark, tmp_path):
+    columns = "uri string, table_name string, title string, col_idx int, name string, original_name string, type string"
+
+    def jobs(n: int) -> int:
+        outputs = Outputs(str(tmp_path / str(n)))
+        rows = [(f"file:///archive/{n}-{k}.xlsx", "sheet_1", "Made up", 0, "year", "Year", "BIGINT") for k in range(n)]
+        table = spark.createDataFrame(rows, columns).coalesce(1)
+        outputs.columns.write(table, table, 1, partitions=1)
+        before = len(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+        catalog.register_tables(spark, outputs, table, 1)
+        assert spark.catalog.tableExists(f"{workbook_database(rows[-1][0])}.sheet_1")
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - before
+
+    assert jobs(30) < jobs(1) + 15
+
+
+def test_cells_are_sorted_in_parts_of_limited_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "CELLS_AT_ONCE", 2)
+    data = [HEADERS, *[[str(2000 + k), "1.5", "Ann"] for k in range(40)]]
+    outputs, parts = Outputs(str(tmp_path)), []
+    write = outputs.tables.write
+    outputs.tables.write = lambda *args, partitions=None: (parts.append(partitions), write(*args, partitions=partitions))
+    found = ingest.publish_workbooks(spark, *workbook(spark, {"1": data}), outputs).collect()
+    assert parts == [60] and [r.n_rows for r in found] == [40]
