@@ -3,6 +3,7 @@
 from collections import Counter
 
 from pyspark.sql import functions as F
+from pyspark.sql.catalog import Catalog
 
 from quire.plans import sql
 from quire.sources.store import BatchStore
@@ -40,6 +41,21 @@ def test_equal_texts_run_once_and_count_for_each_request(spark, small, monkeypat
     assert all("DIVIDE_BY_ZERO" in r.error for r in found if r.uri and r.outcome == "error")
 
 
+def test_texts_are_answered_without_listing_the_catalog(spark, small, monkeypatch):
+    outputs = sql.published(spark, small, "no-listing")
+    uri, table = outputs.tables.read(spark).select("uri", "table_name").first()
+    spark.range(1).createOrReplaceGlobalTempView("outside")
+    texts = [f"SELECT * FROM {table}", "SELECT * FROM global_temp.outside", f"WITH t AS (SELECT 1) SELECT * FROM t, {table.upper()}"]
+
+    def refuse(*args, **how):
+        raise AssertionError("listed")
+
+    monkeypatch.setattr(Catalog, "listTables", refuse)
+    asked = spark.createDataFrame([(k, uri, text) for k, text in enumerate(texts)], "request_id long, uri string, sql string")
+    found = {r.request_id: (r.outcome, r.error) for r in sql.answer(spark, asked, outputs).collect()}
+    assert found == {0: ("ok", None), 1: ("error", "unknown table: global_temp.outside"), 2: ("ok", None)}
+
+
 def test_a_store_of_one_batch_is_read_without_its_commits(spark, tmp_path):
     store = BatchStore(str(tmp_path), "uri string, n int")
     assert store.only_batch(spark) is None
