@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Texts are encoded in groups of about this many bytes; longer texts go alone.
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 4 << 20
 # Memory that remembered words may take in a Python worker.
 CACHE_BYTES = 192 << 20
 # What a remembered word takes besides its own bytes, about.
@@ -21,13 +21,18 @@ _CLOSED_WORD = r"([a-zÀ-ÖØ-öø-ÿ])([!-&(-/:-@\[-`{-~]+)([ \t\r\n]|$)"
 
 
 def text_groups(texts: pa.Array, limit: int = GROUP_BYTES) -> Iterator[pa.Array]:
-    """Slices of ``texts`` that hold about ``limit`` bytes each."""
+    """Slices of ``texts`` that hold about ``limit`` bytes each.
+
+    What Arrow needed for one slice is given back before the next, or a Python
+    worker would keep it beside what the next one takes.
+    """
     sizes = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
     at = 0
     while at < len(texts):
         before = sizes[at - 1] if at else 0
         end = max(at + 1, int(np.searchsorted(sizes, before + limit, "right")))
         yield texts[at:end]
+        pa.default_memory_pool().release_unused()
         at = end
 
 
@@ -50,8 +55,7 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
         # Lower-case ASCII words are in their normal form already.
-        self._plain = Tokenizer.from_file(path)
-        self._plain.normalizer = normalizers.Sequence([])
+        self._normal, self._unchanged = self._tokenizer.normalizer, normalizers.Sequence([])
         self._by_word = by_word
         self._known: dict[str, bytes] = {}
         self._bytes = 0
@@ -61,8 +65,13 @@ class WordEncoder:
         self._ends_word[[i for token, i in self._tokenizer.get_vocab().items() if mark and token.endswith(mark)]] = True
 
     def _encode(self, texts: list[str], plain: bool = False) -> list[np.ndarray]:
-        tokenizer = self._plain if plain else self._tokenizer
-        encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        if plain:
+            self._tokenizer.normalizer = self._unchanged
+        try:
+            encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        finally:
+            if plain:
+                self._tokenizer.normalizer = self._normal
         return [np.array(e.ids, dtype="<u4") for e in encoded]
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

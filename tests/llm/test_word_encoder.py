@@ -34,3 +34,16 @@ def test_released_encoders_are_made_anew(monkeypatch):
     assert word_encoder.shared_encoder("path") == "encoder"
     word_encoder.release_encoders()
     assert not word_encoder._encoders
+
+
+def test_memory_is_given_back_after_each_group(monkeypatch):
+    released = []
+
+    class Pool:
+        def release_unused(self):
+            released.append(True)
+
+    texts = pa.array([b"abcd"] * 5)
+    monkeypatch.setattr(word_encoder.pa, "default_memory_pool", Pool)
+    done = [(len(group), len(released)) for group in word_encoder.text_groups(texts, 8)]
+    assert done == [(2, 0), (2, 1), (1, 2)] and len(released) == 3
