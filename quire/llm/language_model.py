@@ -1,11 +1,15 @@
 """A hashed maximum-entropy language model, trained and applied over the whole corpus.
 
 The probability of a word is that of its class after the words before it,
-times that of the word within its class.  Classes are bands of equal training
-mass by frequency, so that the most frequent words have classes of their own.
-The class is a softmax over hashed features: the previous word, the previous
-two, and the one before the previous alone.  Within a class the only feature
-is the word itself, whose best weights are its smoothed counts.
+times that of the word within its class after the same words.  Classes are
+bands of equal training mass by frequency, so that the most frequent words have
+classes of their own.  Within a class a word is found by the digits of its
+hash, one after the other, until it is alone.  The class and every digit are a
+softmax over eight outcomes, so all chances add up to one without a sum over the
+vocabulary.  Each has the same hashed features: the previous word, the previous
+two, and the one before the previous alone.  Without any of them, a word has
+its share of the counts.  Only within the class of words seen once, and of
+unknown ones, are all equally likely: none of them was seen to come again.
 
 Texts become integers once: blocks of documents are written with a word list
 each, and counts over the corpus are joined to the word lists, not to texts.
@@ -14,7 +18,9 @@ each, and counts over the corpus are joined to the word lists, not to texts.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,16 +31,20 @@ from pyspark.sql import functions as F
 from quire.llm.scratch import Scratch
 from quire.llm.texts import body, map_batches, spaced_words
 
-CLASSES = 32
-# Hashed values of each kind of feature.
-FEATURES = 1 << 13
+# Outcomes of each choice: classes first, then digits of the word's hash.
+CLASSES = 8
+DIGIT_BITS = 3
+DIGITS = 5
+HASHES = 65521
 KINDS = 3
-GRADIENT_ROUNDS = 2
+# Hashed values of each kind of feature: one for so many training tokens, within what every task can hold.
+TOKENS_PER_FEATURE = 1024
+FEATURE_BITS = (15, 19)
 # Added to every feature's expected class counts, against rare features.
 SMOOTHING = 8.0
 # Bytes of text whose documents share a word list.
 BLOCK_BYTES = 12 << 20
-# Tokens whose class probabilities are in memory at once.
+# Tokens whose choices are in memory at once.
 SLICE = 1 << 16
 TILE = 1 << 12
 # Frequencies are told apart to within a sixteenth of a doubling.
@@ -46,6 +56,11 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 7 == 2
 
 
+def _places() -> defaultdict[bytes, int]:
+    """Numbers words as they are looked up, after the end of a document."""
+    return defaultdict(count(1).__next__, {b"": 0})
+
+
 def _encode(docs: DataFrame) -> DataFrame:
     """Documents as places in their block's word list, and the word lists.
 
@@ -55,7 +70,7 @@ def _encode(docs: DataFrame) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        block, size, places, rows = TaskContext.get().partitionId() << 32, 0, {b"": 0}, []
+        block, size, places, rows = TaskContext.get().partitionId() << 32, 0, _places(), []
 
         def flush() -> Iterator[dict]:
             total = np.zeros(len(places), dtype=np.int64)
@@ -84,12 +99,12 @@ def _encode(docs: DataFrame) -> DataFrame:
                 text = text.as_py()
                 words = spaced_words(text)
                 words.append(b"")
-                ids = np.fromiter((places.setdefault(w, len(places)) for w in words), np.int32, len(words))
+                ids = np.fromiter(map(places.__getitem__, words), np.int32, len(words))
                 rows.append((doc, held, ids))
                 size += len(text)
                 if size >= BLOCK_BYTES:
                     yield from flush()
-                    block, size, places, rows = block + 1, 0, {b"": 0}, []
+                    block, size, places, rows = block + 1, 0, _places(), []
         if rows:
             yield from flush()
 
@@ -120,8 +135,26 @@ def _classes(bands: list[tuple[int, int, int]]) -> tuple[np.ndarray, np.ndarray,
     return of_band, tokens, words
 
 
-def _features(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Hashed contexts of each token of consecutive documents, one row per kind."""
+def _tree(tokens: np.ndarray, mass: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log chance of each outcome of each choice without context, and which choices are open.
+
+    The first choice is the class.  Then come those of the first digit in each
+    class, of the second after each first one, and so on.  ``mass`` is what
+    the words of each class and hash weigh; where only one outcome has words,
+    there is nothing to choose.
+    """
+    levels = [(tokens + 1)[None]]
+    for digit in range(DIGITS):
+        after = mass.reshape(CLASSES, -1, CLASSES, CLASSES**digit).sum(axis=1)
+        levels.append(after.transpose(0, 2, 1).reshape(-1, CLASSES))
+    weights = np.concatenate(levels)
+    share = weights / np.maximum(weights.sum(axis=1, keepdims=True), 1e-300)
+    logs = np.where(share > 0, np.log(np.maximum(share, 1e-300)), -1e4)
+    return logs.astype(np.float32), np.count_nonzero(share, axis=1) > 1
+
+
+def _contexts(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hashed words before each token of consecutive documents, one row per kind."""
     end = np.uint32(0)
     one = np.concatenate([[end], hashes[:-1]]).astype(np.uint32)
     one[starts] = end
@@ -129,83 +162,125 @@ def _features(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     two[starts] = end
     both = (one * np.uint32(0x9E3779B1)) ^ (two * np.uint32(0x85EBCA6B))
     both = (both ^ (both >> np.uint32(15))) * np.uint32(0xC2B2AE35)
-    return np.stack([one % FEATURES, (both >> np.uint32(8)) % FEATURES + FEATURES, two % FEATURES + 2 * FEATURES]).astype(np.int64)
-
-
-def _slices(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """``(document numbers, classes, features)`` of a batch's tokens, a bounded number at a time."""
+    return np.stack([one * np.uint32(0x27D4EB2F), both, two * np.uint32(0x165667B1)])
+
+
+def _choices(
+    classes: np.ndarray, hashes: np.ndarray, contexts: np.ndarray, opened: np.ndarray, bits: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(token, choice, outcome, features)`` of every open choice that leads to these tokens."""
+    tokens, choices, outcomes = [np.arange(len(classes))], [np.zeros(len(classes), dtype=np.int64)], [classes]
+    first, width = 1, 1
+    for digit in range(DIGITS):
+        choice = first + classes * width + (hashes & (width - 1))
+        token = np.flatnonzero(opened[choice])
+        tokens.append(token)
+        choices.append(choice[token])
+        outcomes.append((hashes[token] >> (DIGIT_BITS * digit)) & (CLASSES - 1))
+        first, width = first + CLASSES * width, width * CLASSES
+    token, choice = np.concatenate(tokens), np.concatenate(choices)
+    mixed = contexts.take(token, axis=1) ^ (choice.astype(np.uint32) * np.uint32(0x9E3779B1))
+    mixed ^= mixed >> np.uint32(15)
+    mixed *= np.uint32(0x85EBCA6B)
+    return token, choice, np.concatenate(outcomes), (mixed >> np.uint32(32 - bits)).astype(np.int64)
+
+
+def _slices(
+    batch: pa.RecordBatch, opened: np.ndarray, bits: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """``(document numbers, choices, outcomes, features)`` of a batch's tokens, a bounded number at a time."""
     classes = [np.frombuffer(c, dtype=np.uint8) for c in batch["classes"].to_pylist()]
     hashes = [np.frombuffer(h, dtype=np.uint16) for h in batch["hashes"].to_pylist()]
     lengths = np.array([len(c) for c in classes], dtype=np.int64)
     if not len(lengths):
         return
-    features = _features(np.concatenate(hashes).astype(np.uint32), np.cumsum(lengths) - lengths)
-    owner, joined = np.repeat(np.arange(len(lengths)), lengths), np.concatenate(classes).astype(np.int64)
+    joined, hashed = np.concatenate(classes), np.concatenate(hashes)
+    contexts = _contexts(hashed.astype(np.uint32), np.cumsum(lengths) - lengths)
+    owner = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
     for at in range(0, len(joined), SLICE):
         part = slice(at, at + SLICE)
-        yield owner[part], joined[part], features[:, part]
+        token, *rest = _choices(
+            joined[part].astype(np.int64), hashed[part].astype(np.int64), contexts[:, part], opened, bits
+        )
+        yield owner[part][token], *rest
 
 
-def _scores(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """Unnormalised log chances of all classes, for so few tokens at a time that they stay in the processor's cache."""
-    for at in range(0, features.shape[1], TILE):
+def _scores(
+    weights: np.ndarray, bias: np.ndarray, choices: np.ndarray, features: np.ndarray
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """Unnormalised log chances of all outcomes, for so few choices at a time that they stay in the processor's cache."""
+    for at in range(0, len(choices), TILE):
         part = slice(at, at + TILE)
-        scores = weights.take(features[0, part], axis=0)
-        scores += weights.take(features[1, part], axis=0)
-        scores += weights.take(features[2, part], axis=0)
-        scores += bias
+        scores = bias.take(choices[part], axis=0)
+        for table, row in zip(weights, features[:, part]):
+            scores += table.take(row, axis=0)
         yield part, scores
 
 
 _ONES = np.ones(CLASSES, dtype=np.float32)
 
 
-def _chances(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Probabilities of all classes (rows) for each token (columns)."""
-    chances = np.empty((CLASSES, features.shape[1]))
-    for part, scores in _scores(weights, bias, features):
+def _chances(weights: np.ndarray, bias: np.ndarray, choices: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Probabilities of all outcomes (rows) for each choice (columns)."""
+    chances = np.empty((CLASSES, len(choices)))
+    for part, scores in _scores(weights, bias, choices, features):
         np.exp(scores, out=scores)
         scores *= (1 / (scores @ _ONES))[:, None]
         chances[:, part] = scores.T
     return chances
 
 
-def _log_chance(weights: np.ndarray, bias: np.ndarray, features: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """log10 probability of each token's own class."""
-    logs = np.empty(len(classes))
-    for part, scores in _scores(weights, bias, features):
-        own = scores[np.arange(len(scores)), classes[part]]
+def _log_chance(
+    weights: np.ndarray, bias: np.ndarray, choices: np.ndarray, outcomes: np.ndarray, features: np.ndarray
+) -> np.ndarray:
+    """log10 probability of the outcome of each choice."""
+    logs = np.empty(len(choices))
+    for part, scores in _scores(weights, bias, choices, features):
+        own = scores[np.arange(len(scores)), outcomes[part]]
         np.exp(scores, out=scores)
         logs[part] = own - np.log(scores @ _ONES)
     return logs / math.log(10)
 
 
-def _summed(encoded: DataFrame, weights: np.ndarray | None, bias: np.ndarray) -> np.ndarray:
-    """For each feature and class, its count in training documents (without
-    ``weights``), or the count that the model expects.
+def _summed(encoded: DataFrame, weights: np.ndarray | None, bias: np.ndarray, opened: np.ndarray, bits: int) -> np.ndarray:
+    """Counts of the outcomes after each feature that the model expects in training documents.
 
+    Without ``weights`` the model knows no context yet, and the counts seen are returned as well, first.
     Tasks add up their own documents; the sums are added by part of the table,
     so what reaches one task or the driver has the size of the model.
     """
-    size = KINDS * FEATURES * CLASSES
+    shape = (1 if weights is not None else 2, KINDS, 1 << bits, CLASSES)
     parts = 128
-    shared = encoded.sparkSession.sparkContext.broadcast((weights, bias))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        weights, bias = shared.value
-        table = np.zeros(size)
+    shared = encoded.sparkSession.sparkContext.broadcast((weights, bias, opened))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        weights, bias, opened = shared.value
+        expected = np.zeros((KINDS, CLASSES, 1 << bits))
+        if weights is None:
+            seen, plain = np.zeros((KINDS, CLASSES << bits)), np.exp(bias)
+            # Choices of a class and of a first digit are few, so they are counted and multiplied by their chances once.
+            few = 1 + CLASSES
+            often = np.zeros((KINDS, few << bits))
         for batch in batches:
-            for _, classes, features in _slices(batch):
+            for _, choices, outcomes, features in _slices(batch, opened, bits):
                 if weights is None:
-                    for row in features:
-                        np.add.at(table, row * CLASSES + classes, 1.0)
-                    continue
-                chances = _chances(weights, bias, features)
-                for kind, row in enumerate(features):
-                    rows = table.reshape(KINDS, FEATURES, CLASSES)[kind]
-                    for k in range(CLASSES):
-                        rows[:, k] += np.bincount(row - kind * FEATURES, chances[k], minlength=FEATURES)
-        for k, part in enumerate(np.split(table.astype(np.float32), parts)):
+                    for counts, row in zip(seen, features):
+                        np.add.at(counts, row * CLASSES + outcomes, 1.0)
+                    rest = np.count_nonzero(choices < few)  # they come first
+                    for counts, row in zip(often, features):
+                        np.add.at(counts, row[:rest] * few + choices[:rest], 1.0)
+                    choices, features = choices[rest:], features[:, rest:]
+                    chances = plain.take(choices, axis=0).T.astype(np.float64, order="C")
+                else:
+                    chances = _chances(weights, bias, choices, features)
+                for counts, row in zip(expected, features):
+                    for k, chance in enumerate(chances):
+                        counts[k] += np.bincount(row, chance, minlength=1 << bits)
+        table = expected.transpose(0, 2, 1).astype(np.float32).ravel()
+        if weights is None:
+            table += (often.reshape(-1, few) @ plain[:few]).astype(np.float32).ravel()
+            table = np.concatenate([seen.astype(np.float32).ravel(), table])
+        for k, part in enumerate(np.split(table, parts)):
             yield {"part": [k], "sums": [part.tobytes()]}
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -215,36 +290,33 @@ def _summed(encoded: DataFrame, weights: np.ndarray | None, bias: np.ndarray) ->
                 sums = np.frombuffer(sums, dtype=np.float32).astype(np.float64)
                 totals[part] = totals[part] + sums if part in totals else sums
         for part, sums in totals.items():
-            yield {"part": [part], "sums": [sums.tobytes()]}
+            yield {"part": [part], "sums": [sums.astype(np.float32).tobytes()]}
 
     training = encoded.filter("not held_out").select("classes", "hashes")
-    training = training.coalesce(4 * encoded.sparkSession.sparkContext.defaultParallelism)
-    sums = map_batches(training, count, "part bigint, sums binary").repartition(parts, "part")
-    table = np.zeros((parts, size // parts))
+    training = training.coalesce(2 * encoded.sparkSession.sparkContext.defaultParallelism)
+    sums = map_batches(training, add_up, "part bigint, sums binary").repartition(parts, "part")
+    table = np.zeros((parts, math.prod(shape) // parts), dtype=np.float32)
     for row in map_batches(sums, add, "part bigint, sums binary").collect():
-        table[row["part"]] += np.frombuffer(row["sums"])
+        table[row["part"]] = np.frombuffer(row["sums"], dtype=np.float32)
     shared.destroy()
-    return table.reshape(KINDS * FEATURES, CLASSES)
+    return table.reshape(shape)
 
 
-def _train(encoded: DataFrame, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Feature weights and class biases, fitted to the training documents.
+def _train(encoded: DataFrame, bias: np.ndarray, opened: np.ndarray, bits: int) -> np.ndarray:
+    """Feature weights, fitted to the training documents in two rounds.
 
-    Weights start from how much more often a class follows a feature than it
-    occurs at all, then take steps along the gradient, which is the
-    difference of seen and expected counts, scaled by the expected ones.
+    The first sets them by how much more often an outcome follows a feature
+    than it would without context.  The second is a step along the gradient,
+    the difference of seen and expected counts, scaled by the expected ones.
+    Further steps fit the training documents better and all others worse.
     """
-    share = (tokens + 1) / (tokens + 1).sum()
-    bias = np.log(share)
-    seen = _summed(encoded, None, bias)
-    plain = seen.sum(axis=1, keepdims=True) * share
-    weights = 0.5 * np.log((seen + SMOOTHING * share) / (plain + SMOOTHING * share))
-    weights[2 * FEATURES :] *= 0.5
-    for _ in range(GRADIENT_ROUNDS):
-        expected = _summed(encoded, weights.astype(np.float32), bias.astype(np.float32))
-        weights += np.clip((seen - expected) / (expected + SMOOTHING), -1, 1) / KINDS
-        np.clip(weights, -12, 12, out=weights)  # sums of three stay within what exp() can hold
-    return weights.astype(np.float32), bias.astype(np.float32)
+    seen, plain = _summed(encoded, None, bias, opened, bits)
+    few = SMOOTHING * plain / np.maximum(plain.sum(axis=-1, keepdims=True), 1e-9) + 1e-6
+    weights = 0.5 * np.log((seen + few) / (plain + few))
+    weights[2] *= 0.5
+    expected = _summed(encoded, weights, bias, opened, bits)[0]
+    weights += np.clip((seen - expected) / (expected + SMOOTHING), -1, 1) / KINDS
+    return np.clip(weights, -12, 12)  # sums of three stay within what exp() can hold
 
 
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -257,7 +329,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     A null text counts as empty and has the end alone.  Repeated rows are
     learned from and scored one by one.  With nothing to learn from, all
-    classes and words are equally likely.
+    classes are equally likely.
     """
     scratch = Scratch(docs.sparkSession, "language-model")
     rows = docs.select(
@@ -268,19 +340,30 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # A word has one row for each block that holds it.
     same = Window.partitionBy("word")
     words = coded.filter("word is not null").select(
-        "block", "at", (F.crc32("word") % 65521).cast("int").alias("hash"), F.sum("n").over(same).alias("c"),
-        (F.row_number().over(same.orderBy("block")) == 1).alias("first"),
+        "block", "at", (F.crc32("word") % HASHES).cast("int").alias("hash"), F.sum("n").over(same).alias("c"),
+        (F.col("block") == F.min("block").over(same)).alias("first"),
     )
     words = scratch.table(words, "words")
     band = F.floor(F.log2(F.col("c")) * BAND).cast("int")
     bands = words.filter("first and c > 0").groupBy(band.alias("band")).agg(F.sum("c"), F.count(F.lit(1))).collect()
-    of_band, tokens, sizes = _classes([tuple(r) for r in bands])
+    bands = [tuple(r) for r in bands]
+    of_band, tokens, sizes = _classes(bands)
     n, v = int(tokens.sum()), int(sizes.sum())
 
-    texts = coded.filter("word is null").select("block", "doc_id", "held_out", "ids")
     # Only the last class has room for unknown words.
     spare = np.arange(CLASSES) == CLASSES - 1
-    within = np.log10(np.maximum(tokens + spare * (sizes + 1), 1))
+    # Bands from the most frequent words down are in classes from the first up.
+    lowest = [min((b for b, *_ in bands if b and of_band[b] <= k), default=len(of_band)) for k in range(CLASSES - 1)]
+    chosen = sum(((band < edge).cast("int") for edge in lowest), F.lit(0))
+    weighed = words.filter("first and c > 1").groupBy(chosen.alias("class"), (F.col("hash") % CLASSES**DIGITS).alias("hash")).agg(F.sum("c").alias("c")).toArrow()
+    mass = np.zeros((CLASSES, CLASSES**DIGITS))
+    mass[weighed["class"].to_numpy(), weighed["hash"].to_numpy()] = weighed["c"].to_numpy()
+    bias, opened = _tree(tokens, mass)
+    mass[-1] = tokens[-1] + sizes[-1] + 1
+    same_hash = docs.sparkSession.sparkContext.broadcast(np.log10(np.maximum(mass, 1)))
+    bits = int(np.clip(math.ceil(math.log2(n / TOKENS_PER_FEATURE + 1)), *FEATURE_BITS))
+
+    texts = coded.filter("word is null").select("block", "doc_id", "held_out", "ids")
 
     def number(documents: pa.Table, listed: pa.Table) -> pa.Table:
         counts = np.zeros(len(listed), dtype=np.int64)
@@ -290,7 +373,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         classes = of_band[np.floor(np.log2(np.maximum(counts, 1)) * BAND).astype(np.int64)].astype(np.uint8)
         classes[counts == 0] = CLASSES - 1
         logs = np.log10(counts + 1.0)
-        in_class = np.log10(counts + spare[classes]) - within[classes]
+        in_class = np.log10(counts + spare[classes]) - same_hash.value[classes, hashes % CLASSES**DIGITS]
         ids = [np.frombuffer(i, dtype=np.int32) for i in documents["ids"].to_pylist()]
         return pa.table({
             "doc_id": documents["doc_id"], "held_out": documents["held_out"],
@@ -310,14 +393,14 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     numbered = scratch.table(numbered, "numbered")
     scratch.remove("coded")
     scratch.remove("words")
-    model = docs.sparkSession.sparkContext.broadcast(_train(numbered, tokens))
+    model = docs.sparkSession.sparkContext.broadcast((_train(numbered, bias, opened, bits), bias, opened))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        weights, bias = model.value
+        weights, bias, opened = model.value
         for batch in batches:
             total = np.zeros(batch.num_rows)
-            for owner, classes, features in _slices(batch):
-                total += np.bincount(owner, _log_chance(weights, bias, features, classes), minlength=len(total))
+            for owner, *choices in _slices(batch, opened, bits):
+                total += np.bincount(owner, _log_chance(weights, bias, *choices), minlength=len(total))
             yield {
                 "doc_id": batch["doc_id"], "held_out": batch["held_out"], "n_tokens": batch["n_tokens"],
                 "n_known": batch["n_known"], "train_tokens": np.full(len(total), n), "base_score": batch["base_score"],
